@@ -9,9 +9,10 @@ instead.
 
 * ``VersionedTable``: each write is a new ``v=<n>`` folder; readers take the
   highest one, so a replacement becomes visible at once or not at all.
-* ``LabelStore``: the review label table. A generation ``v=<n>`` holds
-  committed ``batch=<id>`` folders; appends add a batch, a rebuild writes a
-  whole new generation and publishes it with one rename.
+* ``BatchTable``: an append-only table such as the fact table or the review
+  labels. A generation ``v=<n>`` holds committed ``batch=<id>`` folders;
+  appends add a batch, a rebuild writes a whole new generation and publishes
+  it with one rename.
 
 Working folders live under the session's ``spark.checkpoint.dir``, which on a
 cluster must name a shared file system.
@@ -118,14 +119,13 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
 
-class LabelStore:
-    """The review label table: append-only batches inside an atomically swapped generation."""
+class BatchTable:
+    """An append-only table: committed batches inside an atomically swapped generation."""
 
-    schema: StructType = REVIEW_LABELS
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self.fs = Fs(spark)
 
     # generations
@@ -146,7 +146,7 @@ class LabelStore:
         return batch_id in self.batches()
 
     def read(self, batch_ids: list[str] | None = None) -> DataFrame:
-        """The current labels (review_id, sentiment, topic); optionally only some batches."""
+        """The current rows; optionally only those of some batches."""
         gen = self.generation()
         names = [f.name for f in self.schema.fields]
         if gen is None:
@@ -160,15 +160,15 @@ class LabelStore:
             return self.spark.read.schema(self.schema).parquet(*paths).select(*names)
         return self.spark.read.schema(self.schema).option("basePath", base).parquet(base).select(*names)
 
-    def create(self, initial: DataFrame | None = None) -> "LabelStore":
+    def create(self, initial: DataFrame | None = None) -> "BatchTable":
         """Start the store with its first generation, holding ``initial`` labels if given."""
         if self.generation() is not None:
-            raise FileExistsError(f"label store {self.path} already exists")
+            raise FileExistsError(f"table {self.path} already exists")
         self._publish_generation(initial, batch_id="initial")
         return self
 
     def append(self, labels: DataFrame, batch_id: str | None = None) -> tuple[str, int]:
-        """Commit ``labels`` as one new batch of the current generation.
+        """Commit ``labels`` (rows of the table) as one new batch of the current generation.
 
         Returns the batch id and the rows committed. A batch id that is already
         committed is not written again, which makes replays idempotent.
@@ -183,7 +183,7 @@ class LabelStore:
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         rows = write_counted(self._conform(labels), staging)
         if not self.fs.rename(staging, f"{self._gen_dir(gen)}/batch={batch_id}"):
-            raise RuntimeError(f"could not commit label batch {batch_id}")
+            raise RuntimeError(f"could not commit batch {batch_id} of {self.path}")
         return batch_id, rows
 
     def begin_generation(self) -> "GenerationBuilder":
@@ -200,10 +200,17 @@ class LabelStore:
         return builder.commit()
 
 
+class LabelStore(BatchTable):
+    """The review label table (review_id, sentiment, topic)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, REVIEW_LABELS)
+
+
 class GenerationBuilder:
-    """Batches of a label generation staged apart until ``commit`` publishes them."""
+    """Batches of a generation staged apart until ``commit`` publishes them."""
 
-    def __init__(self, store: LabelStore):
+    def __init__(self, store: BatchTable):
         self.store = store
         self.staging = f"{store.path}/_staging/gen-{uuid.uuid4().hex}"
         store.fs.mkdirs(self.staging)
@@ -228,5 +235,5 @@ class GenerationBuilder:
         gen = (self.store.generation() or 0) + 1
         self.store.fs.mkdirs(self.store.path)
         if not self.store.fs.rename(self.staging, self.store._gen_dir(gen)):
-            raise RuntimeError(f"could not publish label generation {gen}")
+            raise RuntimeError(f"could not publish generation {gen} of {self.store.path}")
         return gen
