@@ -16,6 +16,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adlens.sources.schemas import SENTIMENTS, TOPICS
 
@@ -67,7 +68,10 @@ def parse_reply_text(reply: str | None) -> tuple[str | None, str | None]:
     return sentiment, topic
 
 
-@F.pandas_udf("sentiment string, topic string")
+_LABEL_PAIR = StructType([StructField("sentiment", StringType()), StructField("topic", StringType())])
+
+
+@F.pandas_udf(_LABEL_PAIR)
 def _parse_replies(replies: pd.Series) -> pd.DataFrame:
     pairs = [parse_reply_text(r) for r in replies]
     return pd.DataFrame(pairs, columns=["sentiment", "topic"], dtype=object)

@@ -73,8 +73,13 @@ def _by_channel(perf: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def channel_roas(perf: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Spend, revenue and return on ad spend per channel, best first."""
+    return channel_roas_from_sums(_by_channel(perf, campaigns))
+
+
+def channel_roas_from_sums(per_channel: DataFrame) -> DataFrame:
+    """``channel_roas`` from per-channel ``spend`` and ``revenue`` sums."""
     return (
-        _by_channel(perf, campaigns)
+        per_channel
         .select(
             "channel",
             F.col("spend").alias("total_spend"),
@@ -115,16 +120,25 @@ def roas_breakeven_feed(perf: DataFrame, campaigns: DataFrame, threshold: int =
     )
 
 
+def monthly_parts(perf: DataFrame) -> DataFrame:
+    """Fact measures summed per campaign and month (the state a stream keeps)."""
+    return facts_by_campaign(perf, month_start("date").alias("month"))
+
+
 def _monthly(perf: DataFrame) -> DataFrame:
     """Monthly sums over all fact rows (no join), with distinct active campaigns."""
-    parts = facts_by_campaign(perf, month_start("date").alias("month"))
-    return parts.groupBy("month").agg(*_rollup_sums())
+    return monthly_parts(perf).groupBy("month").agg(*_rollup_sums())
 
 
 def monthly_trend(perf: DataFrame) -> DataFrame:
     """Monthly spend, revenue, ROAS and active campaigns, in date order."""
+    return monthly_trend_from_parts(monthly_parts(perf))
+
+
+def monthly_trend_from_parts(parts: DataFrame) -> DataFrame:
+    """``monthly_trend`` from per-campaign monthly partial sums."""
     return (
-        _monthly(perf)
+        parts.groupBy("month").agg(*_rollup_sums())
         .select(
             "month",
             round_whole("spend").alias("spend"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import calendar, facts_quality, performance, reviews
+from adlens.operators import approx, calendar, facts_quality, performance, reviews
 from adlens.sources.tables import Tables
 
 
@@ -194,3 +194,20 @@ def review_text_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_reviews(spark: SparkSession, root: str) -> DataFrame:
     return reviews.repeated_reviews(Tables(spark, root).reviews)
+
+
+def approx_active_campaigns_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_active_campaigns_by_month(Tables(spark, root).perf)
+
+
+def approx_distinct_texts_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_texts_by_product(Tables(spark, root).reviews)
+
+
+def spend_quantiles_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return approx.spend_quantiles_by_channel(t.perf, t.campaigns)
+
+
+def review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.review_length_quantiles(Tables(spark, root).reviews)
