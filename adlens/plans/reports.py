@@ -98,7 +98,7 @@ def zero_conversion_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_days(spark: SparkSession, root: str) -> DataFrame:
-    return calendar.campaign_days(Tables(spark, root).campaigns)
+    return calendar.campaign_days(Tables(spark, root).campaigns).orderBy("campaign_id", "date")
 
 
 def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
