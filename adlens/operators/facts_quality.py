@@ -171,3 +171,28 @@ SELECT campaign_id, problem, start_date, end_date FROM (
        OR campaign_name <> trim(campaign_name, chr(32) || chr(9) || chr(13) || chr(10))
 ) x ORDER BY campaign_id, problem
 """
+
+
+def latest_fact_rows(perf: DataFrame) -> DataFrame:
+    """One row per campaign day: the latest delivery, so restatements replace earlier figures.
+
+    Exact repeats collapse to one row. Among rows of the same day with the same
+    ``exported_at`` the figures decide, so the choice is deterministic. This is
+    an aggregation per campaign day (partial aggregation applies), not a window.
+    """
+    figures = ["impressions", "clicks", "spend", "conversions", "revenue"]
+    latest = F.max_by(F.struct(*figures, "exported_at"), F.struct("exported_at", *figures))
+    return (
+        perf.groupBy("campaign_id", "date")
+        .agg(latest.alias("r"))
+        .select("date", "campaign_id", *[F.col(f"r.{c}").alias(c) for c in figures], F.col("r.exported_at").alias("exported_at"))
+    )
+
+
+LATEST_FACT_ROWS_SQL = """
+SELECT date, campaign_id, impressions, clicks, spend, conversions, revenue, exported_at
+FROM daily_performance
+QUALIFY ROW_NUMBER() OVER (PARTITION BY campaign_id, date
+                           ORDER BY exported_at DESC, impressions DESC NULLS LAST, clicks DESC NULLS LAST,
+                                    spend DESC NULLS LAST, conversions DESC NULLS LAST, revenue DESC NULLS LAST) = 1
+"""

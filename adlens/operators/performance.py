@@ -536,3 +536,17 @@ WITH z AS (
 SELECT z.*, {_r('100 * zero_spend', 'total_spend')} AS zero_spend_pct
 FROM z ORDER BY zero_spend DESC NULLS LAST, channel NULLS LAST
 """
+
+CORRECTED_CHANNEL_ROAS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM daily_performance
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY campaign_id, date
+                             ORDER BY exported_at DESC, impressions DESC NULLS LAST, clicks DESC NULLS LAST,
+                                      spend DESC NULLS LAST, conversions DESC NULLS LAST, revenue DESC NULLS LAST) = 1)
+SELECT channel, CAST(SUM(spend) AS DECIMAL(20,2)) AS total_spend,
+       CAST(SUM(revenue) AS DECIMAL(20,2)) AS total_revenue,
+       {_r('SUM(revenue)', 'SUM(spend)')} AS roas
+FROM latest f JOIN campaigns c ON f.campaign_id = c.campaign_id
+GROUP BY channel
+ORDER BY roas DESC NULLS LAST, channel NULLS LAST
+"""

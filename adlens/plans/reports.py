@@ -211,3 +211,9 @@ def spend_quantiles_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.review_length_quantiles(Tables(spark, root).reviews)
+
+
+def corrected_channel_roas(spark: SparkSession, root: str) -> DataFrame:
+    """Channel ROAS over the latest delivery of each campaign day (restatements applied)."""
+    t = Tables(spark, root)
+    return performance.channel_roas(facts_quality.latest_fact_rows(t.perf), t.campaigns)

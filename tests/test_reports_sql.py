@@ -48,6 +48,7 @@ CASES = {
     "rating_histogram": reviews.RATING_HISTOGRAM_SQL,
     "review_text_quality": reviews.REVIEW_TEXT_QUALITY_SQL,
     "repeated_reviews": reviews.REPEATED_REVIEWS_SQL,
+    "corrected_channel_roas": performance.CORRECTED_CHANNEL_ROAS_SQL,
 }
 
 JOBS = {
