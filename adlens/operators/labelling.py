@@ -22,6 +22,7 @@ from adlens.functions.labels import (
     with_parsed_reply,
 )
 from adlens.functions.metrics import pct
+from adlens.operators.reviews import once_per_review
 
 Model = Callable[[list[str]], list[str]]
 
@@ -33,11 +34,7 @@ def text_key(text: Column | str = "review_text") -> Column:
 
 def pending_reviews(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct reviews with no stored label, with their text as stored, by id."""
-    return (
-        reviews.select("review_id", "review_text")
-        .dropDuplicates(["review_id"])
-        .join(labels.select("review_id"), "review_id", "left_anti")
-    )
+    return once_per_review(reviews, "review_text").join(labels.select("review_id"), "review_id", "left_anti")
 
 
 def pending_texts(reviews: DataFrame, labels: DataFrame) -> DataFrame:
@@ -93,8 +90,12 @@ def ask_model(texts: DataFrame, model: Model, parallelism: int = 8, batch_size:
 
 
 def distinct_texts(keyed: DataFrame) -> DataFrame:
-    """One row per distinct text of ``keyed`` (text_key, review_text)."""
-    return keyed.select("text_key", "review_text").dropDuplicates(["text_key"])
+    """One row per distinct text of ``keyed`` (text_key, review_text).
+
+    Partial aggregation collapses repeated texts before the exchange, so a
+    text shared by a large share of reviews moves once per partition.
+    """
+    return keyed.select("text_key", "review_text").distinct()
 
 
 def classify_reviews(pending: DataFrame, model: Model, parallelism: int = 8) -> DataFrame:

@@ -24,8 +24,13 @@ LONG_TEXT = 10_000  # texts longer than this many code points are long
 
 
 def once_per_review(df: DataFrame, *cols: Column | str) -> DataFrame:
-    """One row per ``review_id`` with ``cols`` (copies of a review are equal)."""
-    return df.select("review_id", *cols).dropDuplicates(["review_id"])
+    """One row per ``review_id`` with ``cols`` (rows sharing an id are whole copies).
+
+    Hash partitioning on ``review_id`` followed by a distinct keeps a hash
+    aggregate (no sort) and leaves the result partitioned by ``review_id``, so
+    a later join of two such sides needs no further exchange.
+    """
+    return df.select("review_id", *cols).repartition("review_id").distinct()
 
 
 def _avg_rating() -> Column:

@@ -28,6 +28,7 @@ from adlens.functions.labels import is_storable, with_parsed_reply
 from adlens.models.chat import ChatModel
 from adlens.models.stub import KeywordModel
 from adlens.operators import labelling as ops
+from adlens.operators.reviews import once_per_review
 from adlens.sources.store import LabelStore, new_work_dir, write_counted
 from adlens.sources.tables import Tables
 
@@ -158,7 +159,7 @@ def relabel_all(
     the old labels until the rebuild has committed every chunk and the new
     generation is published with one rename. Reviews are only read.
     """
-    pending = reviews.select("review_id", "review_text").dropDuplicates(["review_id"])
+    pending = once_per_review(reviews, "review_text")
     builder = store.begin_generation()
     run = run_labelling(spark, pending, lambda labels, batch_id: builder.append(labels, batch_id), model, **options)
     if run.chunks_done == run.chunks:
