@@ -60,9 +60,15 @@ def _beyond_first(df: DataFrame, keys: list[str], table: str, rule: str, severit
 
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, table: str) -> DataFrame:
+    """Child rows whose non-null key has no parent.
+
+    Child rows are counted per key before the anti join, so a key holding a
+    large share of the rows reaches the join as one row.
+    """
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    missing = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    missing = per_key.join(keys, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"),
         F.lit("foreign_key").alias("rule"),
         F.lit(column).alias("column_name"),

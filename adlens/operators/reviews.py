@@ -121,9 +121,12 @@ def rating_label_disagreement(labels: DataFrame, reviews: DataFrame) -> DataFram
     """Reviews whose stored sentiment contradicts their star rating."""
     s, r = F.col("sentiment"), F.col("rating")
     disagrees = ((s == "positive") & (r <= LOW_RATING)) | ((s == "negative") & (r >= HIGH_RATING))
+    found = _joined(labels, reviews, "product", "rating").where(disagrees)
+    # Texts are fetched only for the disagreeing reviews; when those are few,
+    # adaptive execution broadcasts them and the texts are not shuffled.
+    texts = reviews.select("review_id", "review_text").join(found.select("review_id"), "review_id", "left_semi")
     return (
-        _joined(labels, reviews, "product", "rating", "review_text")
-        .where(disagrees)
+        found.join(texts.distinct(), "review_id")
         .select("review_id", "product", "rating", "sentiment", "topic", "review_text")
         .orderBy("review_id")
     )
