@@ -45,7 +45,10 @@ def configured_model(spark: SparkSession) -> Model:
     """
     endpoint = spark.conf.get("spark.adlens.model.endpoint", None)
     if endpoint:
-        return ChatModel(endpoint, spark.conf.get("spark.adlens.model.name", "qwen2.5:7b"))
+        name = spark.conf.get("spark.adlens.model.name", None)
+        if not name:
+            raise ValueError("spark.adlens.model.name must name the model served at spark.adlens.model.endpoint")
+        return ChatModel(endpoint, name)
     return KeywordModel()
 
 
