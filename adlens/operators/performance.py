@@ -550,3 +550,12 @@ FROM latest f JOIN campaigns c ON f.campaign_id = c.campaign_id
 GROUP BY channel
 ORDER BY roas DESC NULLS LAST, channel NULLS LAST
 """
+
+CORRECTED_MONTHLY_TREND_SQL = MONTHLY_TREND_SQL.replace(
+    "FROM daily_performance",
+    """FROM (SELECT * FROM daily_performance
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY campaign_id, date
+                                 ORDER BY exported_at DESC, impressions DESC NULLS LAST, clicks DESC NULLS LAST,
+                                          spend DESC NULLS LAST, conversions DESC NULLS LAST,
+                                          revenue DESC NULLS LAST) = 1) latest""",
+)

@@ -217,3 +217,8 @@ def corrected_channel_roas(spark: SparkSession, root: str) -> DataFrame:
     """Channel ROAS over the latest delivery of each campaign day (restatements applied)."""
     t = Tables(spark, root)
     return performance.channel_roas(facts_quality.latest_fact_rows(t.perf), t.campaigns)
+
+
+def corrected_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trend over the latest delivery of each campaign day (restatements applied)."""
+    return performance.monthly_trend(facts_quality.latest_fact_rows(Tables(spark, root).perf))

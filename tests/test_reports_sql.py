@@ -49,6 +49,7 @@ CASES = {
     "review_text_quality": reviews.REVIEW_TEXT_QUALITY_SQL,
     "repeated_reviews": reviews.REPEATED_REVIEWS_SQL,
     "corrected_channel_roas": performance.CORRECTED_CHANNEL_ROAS_SQL,
+    "corrected_monthly_trend": performance.CORRECTED_MONTHLY_TREND_SQL,
 }
 
 JOBS = {
