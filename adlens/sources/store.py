@@ -71,11 +71,6 @@ class Fs:
             return []
         return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
-    def delete_own(self, path: str) -> None:
-        """Remove a staging folder this process created."""
-        fs, p = self._resolve(path)
-        fs.delete(p, True)
-
 
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
     """Write ``df`` to ``path`` and return the number of rows written, counted during the write."""
