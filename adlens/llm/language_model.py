@@ -56,19 +56,23 @@ def _tokens(texts: pd.Series) -> Words:
     return Words(keys, text, words.n_texts)
 
 
-def _grams(tokens: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-gram keys, and for each length and token the n-gram that ends there (or -1).
+def _sequence_keys(tokens: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(last token, key) of every n-gram, for each length up to ``order``.
 
     The lowest bit of a key tells single words from longer n-grams.
     """
     found = [sequences(tokens, n) for n in range(1, order + 1)]
-    found = [(at, keys | ONE if n == 0 else keys & ~ONE) for n, (at, keys) in enumerate(found)]
-    distinct, which = np.unique(np.concatenate([keys for _, keys in found]), return_inverse=True)
-    grams, done = np.full((order, len(tokens.keys)), -1), 0
-    for n, (at, keys) in enumerate(found):
-        grams[n, at + n] = which[done:done + len(keys)]
-        done += len(keys)
-    return distinct, grams
+    return [(at + n, keys | ONE if n == 0 else keys & ~ONE) for n, (at, keys) in enumerate(found)]
+
+
+def _grams(tokens: Words, order: int) -> np.ndarray:
+    """For each length and token the place of the n-gram that ends there among the distinct keys, or -1."""
+    found = _sequence_keys(tokens, order)
+    which = np.unique(np.concatenate([keys for _, keys in found]), return_inverse=True)[1]
+    grams = np.full((order, len(tokens.keys)), -1)
+    for n, part in enumerate(np.split(which, np.cumsum([len(at) for at, _ in found])[:-1])):
+        grams[n, found[n][0]] = part
+    return grams
 
 
 def _merge(distinct: np.ndarray, which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +96,20 @@ def _weights(grams: np.ndarray, totals: np.ndarray, floor: float) -> np.ndarray:
     return chance
 
 
-def _walk(grams: list[list[int]], arcs: list[float], failure: list[float], known: list[bool], first: int, end: int) -> float:
+def _walk(arcs: list[list], failure: list[list], known: list[list], first: int, end: int) -> float:
     """Log10 probability of the tokens ``first`` to ``end``: one pass that carries the state.
 
-    The state is the context of ``length`` words that end before token t.
+    The state is the context of ``length`` words before token t. For each such
+    length and token: ``known`` says whether the state has an arc for the token,
+    ``arcs`` what the arc weighs, ``failure`` what the failure arc weighs.
     """
-    total, length, longest = 0.0, 0, len(grams) - 1
+    total, length, longest = 0.0, 0, len(arcs) - 1
     for t in range(first, end):
-        while length and not known[grams[length][t]]:
-            total += failure[grams[length - 1][t - 1]]
+        while length and not known[length][t]:
+            total += failure[length][t]
             length -= 1
-        gram = grams[length][t]
-        total += arcs[gram]
-        length = min(length + 1, longest) if known[gram] else 0
+        total += arcs[length][t]
+        length = min(length + 1, longest) if known[length][t] else 0
     return total
 
 
@@ -119,27 +124,31 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
 
     def keys(batch: pd.DataFrame):
         tokens = _tokens(batch["text"])
-        distinct, grams = _grams(tokens, order)
-        training = grams[:, ~batch["held_out"].to_numpy(bool)[tokens.text]]
-        return distinct, np.bincount(training[training >= 0], minlength=len(distinct)), None
+        in_training = ~batch["held_out"].to_numpy(bool)[tokens.text]
+        found = _sequence_keys(tokens, order)
+        distinct = np.unique(np.concatenate([keys for _, keys in found]))
+        trained, times = np.unique(np.concatenate([keys[in_training[at]] for at, keys in found]), return_counts=True)
+        counts = np.zeros(len(distinct), np.int64)
+        counts[np.searchsorted(distinct, trained)] = times
+        return distinct, counts, None
 
     def finish(batch: pd.DataFrame, totals: np.ndarray, facts: np.ndarray) -> pd.DataFrame:
         tokens = _tokens(batch["text"])
-        _, grams = _grams(tokens, order)
+        grams = _grams(tokens, order)
         n, v = int(facts[0]), int(facts[1])
-        chance = _weights(grams, totals, n + 0.5 * (v + 1))
-        kept_back = np.log10(1 - trust(totals))
-        known, base = totals[grams[0]] > 0, np.log10(chance[grams[0]])
+        chance = np.log10(_weights(grams, totals, n + 0.5 * (v + 1)))
+        kept_back, known, arcs = np.log10(1 - trust(totals)), (totals > 0)[grams], chance[grams]
+        failure = np.roll(np.vstack([grams[:1], grams[:-1]]), 1, axis=1)  # the state before each token
+        automaton = arcs.tolist(), kept_back[failure].tolist(), known.tolist()
         at = tokens.bounds()
-        lists = grams.tolist(), np.log10(chance).tolist(), kept_back.tolist(), (totals > 0).tolist()
         return pd.DataFrame({
             "doc_id": batch["doc_id"],
             "held_out": batch["held_out"],
             "n_tokens": np.diff(at),
-            "n_known": np.bincount(tokens.text, known, tokens.n_texts).astype(np.int64),
+            "n_known": np.bincount(tokens.text, known[0], tokens.n_texts).astype(np.int64),
             "train_tokens": n,
-            "base_score": np.bincount(tokens.text, base, tokens.n_texts),
-            "score": [_walk(*lists, a, b) for a, b in zip(at, at[1:])],
+            "base_score": np.bincount(tokens.text, arcs[0], tokens.n_texts),
+            "score": [_walk(*automaton, a, b) for a, b in zip(at, at[1:])],
         })
 
     return look_up(rows, "text", ["doc_id", "text"], Lookup(keys, _merge, finish), SCHEMA, keys_per_word=order)

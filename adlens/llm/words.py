@@ -10,6 +10,7 @@ collisions of 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 20  # texts are cut in pieces of about this size, to bound temporary arrays
+CHUNK_BYTES = 1 << 17  # texts are cut in pieces of about this size, to bound temporary arrays
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
 
@@ -39,12 +40,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def _powers(of: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=8)
+def _all_powers(of: int, n: int) -> np.ndarray:
     out = np.full(n, of, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def _powers(of: int, n: int) -> np.ndarray:
+    """At least the first ``n`` powers, modulo 2**64."""
+    return _all_powers(of, max(2 * CHUNK_BYTES, 1 << n.bit_length()))
+
+
 class Words(NamedTuple):
     """Words of a batch in order; ``text`` is each word's text number."""
 
@@ -70,7 +77,7 @@ def span_keys(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[raw] * _powers(_STEP, len(raw)), out=sums[1:])
+    np.cumsum(_BYTE_KEYS[raw] * _powers(_STEP, len(raw))[:len(raw)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_STEP_BACK, len(raw))[starts])
 
 
