@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import language_model, repeated_passages
+from adlens.llm import decontamination, language_model, mixing, quality_rules, repeated_passages, sharding, simhash
+from adlens.sources.store import VersionedTable, new_work_dir
 from adlens.sources.tables import table_path
 
+SHARDS = 40
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -27,3 +30,32 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document less the 13-word passages that an earlier one has: counts and a digest."""
     kept = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of even size, under a new slot map."""
+    slot_map = VersionedTable(spark, new_work_dir(spark, "slot-map"))
+    return sharding.assign_shards(_table(spark, folder, "documents"), SHARDS, slot_map)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix with weighted sources takes from every document."""
+    return mixing.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a passage of the benchmark, with the item and the equal words."""
+    leaks = decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return leaks.select("doc_id", "item_id", "equal_words")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest doc_id among its near copies."""
+    groups = simhash.group_near_copies(_table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    return quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
