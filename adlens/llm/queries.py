@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import decontamination, language_model, mixing, quality_rules, repeated_passages, sharding, simhash
+from adlens.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    page_text,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+)
 from adlens.sources.store import VersionedTable, new_work_dir
 from adlens.sources.tables import table_path
 
 SHARDS = 40
+TOXIC_FROM = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +71,21 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     return quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two thirds of the labelled ones."""
+    scored = toxicity.score_texts(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _held_out(3))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    counts = [secrets.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
