@@ -2,9 +2,10 @@
 
 A passage counts when ``window`` consecutive words of it also start in a
 document with a smaller doc_id. The corpus-wide lookup confirms which windows
-recur; each batch of documents compiles its recurring windows into automata of
-bounded size (a letter stands for a word) and streams its documents through
-them to find every occurrence.
+recur. Runs of such windows are passages; each batch of documents compiles its
+passages into automata of bounded size and streams its documents through them
+to find every occurrence. A word is spelled with three letters there, so that
+no state has more than a few arcs to search.
 """
 
 from __future__ import annotations
@@ -20,41 +21,42 @@ from pyspark.sql import DataFrame
 from adlens.llm.lookup import Lookup, look_up
 from adlens.llm.words import Words, cut, sequences
 
-SHARD_PHRASES = 50_000  # of one automaton: some 40 MB at 13 words
-FIRST_LETTER, AFTER_SURROGATES = 0x100, 0xE000
+SHARD_WORDS = 500_000  # of the passages in one automaton: some 60 MB
+DIGITS, DIGIT_BITS = 3, 7  # letters per word: enough for 2**21 different words in a batch
 
 SCHEMA = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
-def _letters(words: Words) -> str:
-    """One character per word, equal for equal words."""
-    letters = np.unique(words.keys, return_inverse=True)[1] + FIRST_LETTER
-    letters = np.where(letters >= 0xD800, letters - 0xD800 + AFTER_SURROGATES, letters)
-    return letters.astype("<u4").tobytes().decode("utf-32-le")
+def _letters(which: np.ndarray) -> str:
+    """``DIGITS`` characters per word, equal for equal words; each place has letters of its own."""
+    places = np.arange(DIGITS)
+    digits = (which[:, None] >> (DIGIT_BITS * places)) & ((1 << DIGIT_BITS) - 1)
+    return (digits + ((places + 2) << DIGIT_BITS)).astype("<u2").tobytes().decode("utf-16-le")
 
 
-def _automata(phrases: dict[str, int]) -> Iterator[ahocorasick.Automaton]:
-    """Automata over all phrases, ``SHARD_PHRASES`` in each."""
-    automaton = ahocorasick.Automaton()
-    for phrase, since in phrases.items():
-        automaton.add_word(phrase, since)
-        if len(automaton) == SHARD_PHRASES:
+def _automata(passages: dict[str, int]) -> Iterator[ahocorasick.Automaton]:
+    """Automata over all passages, each with about ``SHARD_WORDS`` at most."""
+    automaton, size = ahocorasick.Automaton(), 0
+    for passage, since in passages.items():
+        automaton.add_word(passage, (len(passage) // DIGITS, since))
+        size += len(passage) // DIGITS
+        if size >= SHARD_WORDS:
             automaton.make_automaton()
             yield automaton
-            automaton = ahocorasick.Automaton()
-    if len(automaton):
+            automaton, size = ahocorasick.Automaton(), 0
+    if size:
         automaton.make_automaton()
         yield automaton
 
 
-def _windows(words: Words, owners: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Distinct windows of texts in the order of their owners: key, first place, first and last owner."""
-    at, keys = sequences(words, window)
-    distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    owner = owners[words.text[at]]
-    last = np.zeros(len(distinct), np.int64)
-    last[which] = owner  # the last one stays
-    return distinct, at[first], owner[first], last
+def _passages(words: Words, owners: np.ndarray, at: np.ndarray, since: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
+    """(first word, past the last, since) of every run of windows that repeat what the same documents have."""
+    repeats = since < owners[words.text[at]]
+    at, since, text = at[repeats], since[repeats], words.text[at[repeats]]
+    if len(at):
+        new = np.flatnonzero((np.diff(at) != 1) | (np.diff(since) != 0) | (np.diff(text) != 0)) + 1
+        first, last = np.concatenate([[0], new]), np.concatenate([new, [len(at)]]) - 1
+        yield from zip(at[first].tolist(), (at[last] + window).tolist(), since[first].tolist())
 
 
 def _merge(distinct: np.ndarray, which: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,23 +83,28 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     def keys(batch: pd.DataFrame):
         batch, ids, owners = sorted_batch(batch)
-        distinct, _, first, _ = _windows(cut(batch["text"]), owners, window)
-        return distinct, first, ids
+        words = cut(batch["text"])
+        at, found = sequences(words, window)
+        distinct, first = np.unique(found, return_index=True)
+        return distinct, owners[words.text[at[first]]], ids
 
     def finish(batch: pd.DataFrame, earlier: np.ndarray, _: np.ndarray) -> pd.DataFrame:
         batch, _, owners = sorted_batch(batch)
         words = cut(batch["text"])
-        _, place, first, last = _windows(words, owners, window)
-        recurs = (earlier > 0) | (first < last)
-        since = np.where(earlier > 0, -1, first)  # repeated in documents after this one
-        letters, edges = _letters(words), np.zeros(len(words.keys) + 1, np.int64)
-        phrases = {letters[p:p + window]: s for p, s in zip(place[recurs].tolist(), since[recurs].tolist())}
-        bounds = words.bounds().tolist()
-        for automaton in _automata(phrases):
+        at, found = sequences(words, window)
+        _, first, which = np.unique(found, return_index=True, return_inverse=True)
+        # A window repeats in every document after the one named here; -1: in all, another batch has an earlier one.
+        since = np.where(earlier > 0, -1, owners[words.text[at[first]]])[which]
+        letters = _letters(np.unique(words.keys, return_inverse=True)[1])
+        passages = {letters[a * DIGITS:b * DIGITS]: s for a, b, s in _passages(words, owners, at, since, window)}
+        bounds, edges = words.bounds().tolist(), np.zeros(len(words.keys) + 1, np.int64)
+        for automaton in _automata(passages):
             for owner, a, b in zip(owners.tolist(), bounds, bounds[1:]):
-                ends = [end for end, holder in automaton.iter(letters[a:b]) if holder < owner]
-                np.add.at(edges, np.array(ends, np.int64) + (a - window + 1), 1)
-                np.add.at(edges, np.array(ends, np.int64) + (a + 1), -1)
+                for last, (length, holder) in automaton.iter(letters[a * DIGITS:b * DIGITS]):
+                    if holder < owner:
+                        end = a + (last + 1) // DIGITS
+                        edges[end - length] += 1
+                        edges[end] -= 1
         stays = np.cumsum(edges[:-1]) == 0
         texts = [(text or "").encode().split() for text in batch["text"]]
         return pd.DataFrame({

@@ -117,8 +117,9 @@ def sequences(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.keys) - length + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i in range(length):
-        total = total * np.uint64(_STEP) + words.keys[i:i + n]
+    size = len(words.keys)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(words.keys * _powers(_STEP, size)[:size], out=sums[1:])
+    total = (sums[length:] - sums[:-length]) * _powers(_STEP_BACK, size)[:n]
     at = np.flatnonzero(words.text[:n] == words.text[length - 1:])
     return at, mix(total[at])
