@@ -20,8 +20,12 @@ def _hang(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "a").select("a", "b", "root")
 
 
-def _state(links: DataFrame):
-    return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every item hangs on one root and no root hangs on another."""
+    ends = pairs.select(F.col("a").alias("item"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        pairs.select(F.col("b").alias("item"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    each = ends.groupBy("item").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return each.where("hangs > 1 or hangs + holds > 1").isEmpty()
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -31,12 +35,10 @@ def roots(links: DataFrame) -> DataFrame:
     """
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     pairs = stored(pairs, "links")
-    before, now = None, _state(pairs)
-    while before != now:
+    while not _settled(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         hung = _hang(large)
         small = hung.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         pairs = stored(small.union(hung.select("a", F.col("root").alias("b"))).distinct(), "links")
-        before, now = now, _state(pairs)
     return pairs.select(F.col("a").alias("item"), F.col("b").alias("root"))

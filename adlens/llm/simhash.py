@@ -152,7 +152,9 @@ def link_nodes(node: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.
     sizes = np.diff(np.append(starts, len(node)))
     for first, size in zip(starts[sizes > FAN].tolist(), sizes[sizes > FAN].tolist()):
         _search(prints[first:first + size], first, forest, distance)
-    linked = np.flatnonzero(forest.root != np.arange(len(prints)))
+    first, same = np.unique(prints, return_index=True, return_inverse=True)[1:]
+    forest.link(np.arange(len(prints)), first[same])  # a fingerprint's places in several nodes are one
+    linked = np.flatnonzero(prints[forest.root] != prints)
     return prints[linked], prints[forest.root[linked]]
 
 
