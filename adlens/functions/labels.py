@@ -23,10 +23,14 @@ from adlens.sources.schemas import SENTIMENTS, TOPICS
 # The fixed instruction around each review text. It names both vocabularies
 # and asks for JSON only; it never shows the star rating.
 PROMPT_PREFIX = (
-    "You label customer reviews of skincare products.\n"
-    'Answer with a single JSON object and nothing else: {"sentiment": "...", "topic": "..."}\n'
-    'sentiment must be "positive" or "negative".\n'
-    'topic must be exactly one of "shipping", "quality", "price", "support", "other".\n'
+    "Below is what a customer wrote about a skincare product. Decide what it is mainly about:\n"
+    "- shipping: delivery, delays, lost or damaged parcels\n"
+    "- quality: how the product works, feels or smells\n"
+    "- price: cost, discounts, value for money\n"
+    "- support: answers, refunds and returns\n"
+    "- other: anything else\n"
+    "Decide also whether the writer is positive or negative overall.\n"
+    'Reply in JSON, without further words: {"topic": "<one word from the list>", "sentiment": "<positive or negative>"}\n'
     "The review starts after this line.\n"
 )
 PROMPT_SUFFIX = "\nThe review ended on the line above."
@@ -46,12 +50,17 @@ def text_of_prompt(prompt: str) -> str:
     return prompt[len(PROMPT_PREFIX) : len(prompt) - len(PROMPT_SUFFIX)]
 
 
+def _reject_constant(name: str) -> None:
+    """NaN and the infinities are not JSON, though Python's parser takes them."""
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_reply_text(reply: str | None) -> tuple[str | None, str | None]:
     """(sentiment, topic) as given in a reply, or (None, None) if it is invalid."""
     if not isinstance(reply, str):
         return None, None
     try:
-        obj = json.loads(reply)
+        obj = json.loads(reply, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None, None
     if not isinstance(obj, dict):

@@ -2,9 +2,9 @@
 
 Each prompt is sent as one user message in JSON mode at temperature 0, so the
 same text gets the same answer. Calls have a timeout and a bounded number of
-retries with backoff; a reply that never arrives becomes an empty reply, which
-the parser marks invalid, so one failing review does not stop a run. The
-endpoint and model come from the caller, never from code.
+retries with backoff. A call that still gets no answer raises ``NoAnswer`` and
+ends the run: silence is not a reply, and must never count as one. The endpoint
+and model come from the caller, never from code.
 
 The client is pickled to the executors; each task opens its own connections,
 and the number of tasks bounds how many calls run at once.
@@ -17,6 +17,11 @@ import time
 import urllib.request
 from collections.abc import Callable
 
+
+class NoAnswer(RuntimeError):
+    """The model server gave no usable answer to a call, retries included."""
+
+
 Transport = Callable[[str, bytes, float], bytes]
 
 
@@ -63,11 +68,11 @@ class ChatModel:
             try:
                 raw = send(f"{self.endpoint}/api/chat", body, self.timeout)
                 return json.loads(raw)["message"]["content"]
-            except (OSError, ValueError, KeyError, TypeError):
-                if attempt == self.retries:
-                    return ""
-                time.sleep(self.backoff * 2**attempt)
-        return ""
+            except (OSError, ValueError, KeyError, TypeError) as error:
+                failure = error
+                if attempt < self.retries:
+                    time.sleep(self.backoff * 2**attempt)
+        raise NoAnswer(f"no answer from {self.endpoint} after {self.retries + 1} calls") from failure
 
     def __call__(self, prompts: list[str]) -> list[str]:
         return [self._call(p) for p in prompts]

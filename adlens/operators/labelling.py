@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.labels import (
@@ -32,9 +32,14 @@ def text_key(text: Column | str = "review_text") -> Column:
     return F.sha2(F.col(text) if isinstance(text, str) else text, 256)
 
 
+def pending_ids(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """Ids of reviews with no stored label, found from the id columns alone."""
+    return once_per_review(reviews).join(labels.select("review_id"), "review_id", "left_anti")
+
+
 def pending_reviews(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct reviews with no stored label, with their text as stored, by id."""
-    return once_per_review(reviews, "review_text").join(labels.select("review_id"), "review_id", "left_anti")
+    return once_per_review(reviews.join(pending_ids(reviews, labels), "review_id", "left_semi"), "review_text")
 
 
 def pending_texts(reviews: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,7 +81,12 @@ def _model_partition(model: Model, batch_size: int) -> Callable[[Iterator[pd.Dat
     return call
 
 
-def ask_model(texts: DataFrame, model: Model, parallelism: int = 8, batch_size: int = 64) -> DataFrame:
+def model_parallelism(spark: SparkSession) -> int:
+    """Concurrent model clients: ``spark.adlens.model.parallelism``, else one per core."""
+    return int(spark.conf.get("spark.adlens.model.parallelism", None) or spark.sparkContext.defaultParallelism)
+
+
+def ask_model(texts: DataFrame, model: Model, parallelism: int | None = None, batch_size: int = 64) -> DataFrame:
     """Raw model replies (text_key, reply) for distinct texts (text_key, review_text).
 
     ``parallelism`` partitions bound the concurrent model clients. The result
@@ -84,7 +94,7 @@ def ask_model(texts: DataFrame, model: Model, parallelism: int = 8, batch_size:
     since every action would otherwise call the model again.
     """
     prompts = texts.select("text_key", build_prompt(F.col("review_text")).alias("prompt"))
-    return prompts.repartition(parallelism).mapInPandas(
+    return prompts.repartition(parallelism or model_parallelism(texts.sparkSession)).mapInPandas(
         _model_partition(model, batch_size), "text_key string, reply string"
     )
 
@@ -98,7 +108,7 @@ def distinct_texts(keyed: DataFrame) -> DataFrame:
     return keyed.select("text_key", "review_text").distinct()
 
 
-def classify_reviews(pending: DataFrame, model: Model, parallelism: int = 8) -> DataFrame:
+def classify_reviews(pending: DataFrame, model: Model, parallelism: int | None = None) -> DataFrame:
     """Sentiment, topic and status for each pending review with text.
 
     Each distinct text is sent once; the replies are checkpointed so that the
@@ -116,12 +126,14 @@ def classify_reviews(pending: DataFrame, model: Model, parallelism: int = 8) ->
 
 def _first_storable_reply(parsed: DataFrame) -> DataFrame:
     """Per review, the earliest storable reply (by replied_at, then reply_id)."""
-    order = F.struct("replied_at", "reply_id")
-    label = F.struct("sentiment", "topic", "status")
+    # Conditions inside the aggregate: a filter would be pushed down and parse every reply twice.
+    storable = is_storable(F.col("status"))
+    order = F.when(storable, F.struct("replied_at", "reply_id"))
+    label = F.when(storable, F.struct("sentiment", "topic", "status"))
     return (
-        parsed.where(is_storable(F.col("status")))
-        .groupBy("review_id")
+        parsed.groupBy("review_id")
         .agg(F.min_by(label, order).alias("first"))
+        .where("first IS NOT NULL")
         .select("review_id", "first.sentiment", "first.topic", "first.status")
     )
 

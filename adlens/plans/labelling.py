@@ -21,7 +21,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.labels import is_storable, with_parsed_reply
@@ -41,15 +41,18 @@ _HASH_MIN = -(2**63)
 def configured_model(spark: SparkSession) -> Model:
     """The chat model named by ``spark.adlens.model.endpoint`` and ``spark.adlens.model.name``.
 
-    Without an endpoint, the deterministic keyword labeller is used.
+    Both must be set: labels are kept for good, so no stand-in is chosen silently.
     """
     endpoint = spark.conf.get("spark.adlens.model.endpoint", None)
-    if endpoint:
-        name = spark.conf.get("spark.adlens.model.name", None)
-        if not name:
-            raise ValueError("spark.adlens.model.name must name the model served at spark.adlens.model.endpoint")
-        return ChatModel(endpoint, name)
-    return KeywordModel()
+    name = spark.conf.get("spark.adlens.model.name", None)
+    if not (endpoint and name):
+        raise ValueError("set spark.adlens.model.endpoint and spark.adlens.model.name to the model server and model")
+    return ChatModel(endpoint, name)
+
+
+def trial_model(spark: SparkSession) -> Model:
+    """For jobs whose labels are not kept: the configured model, or the keyword labeller if none is."""
+    return configured_model(spark) if spark.conf.get("spark.adlens.model.endpoint", None) else KeywordModel()
 
 
 @dataclass
@@ -75,15 +78,16 @@ def _chunk_bounds(n_chunks: int) -> list[tuple[int, int | None]]:
     return bounds
 
 
-def _stage_pending(spark: SparkSession, pending: DataFrame, work: str) -> DataFrame:
-    """Write the pending set once, sorted by text hash, and read it back."""
-    keyed = pending.select(
-        "review_id",
-        "review_text",
-        ops.text_key().alias("text_key"),
-    ).withColumn("h", F.xxhash64("text_key"))
-    keyed.repartitionByRange("h").sortWithinPartitions("h").write.parquet(f"{work}/pending")
-    return spark.read.parquet(f"{work}/pending")
+def _stage_pending(spark: SparkSession, pending: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Store which pending review has which text, and each distinct text once, sorted by its hash.
+
+    Reviews without text are listed with a null key.
+    """
+    keyed = pending.select("review_id", "review_text", ops.text_key().alias("text_key"))
+    keyed.select("review_id", "text_key", F.xxhash64("text_key").alias("h")).write.parquet(f"{work}/pending")
+    texts = ops.distinct_texts(keyed.where(F.col("review_text").isNotNull())).withColumn("h", F.xxhash64("text_key"))
+    texts.repartitionByRange("h").sortWithinPartitions("h").write.parquet(f"{work}/texts")
+    return spark.read.parquet(f"{work}/pending"), spark.read.parquet(f"{work}/texts")
 
 
 def run_labelling(
@@ -92,7 +96,7 @@ def run_labelling(
     commit: Callable[[DataFrame, str], int],
     model: Model,
     texts_per_chunk: int = 50_000,
-    parallelism: int = 8,
+    parallelism: int | None = None,
     max_chunks: int | None = None,
     work_dir: str | None = None,
 ) -> LabelRun:
@@ -104,14 +108,13 @@ def run_labelling(
     """
     work = work_dir or new_work_dir(spark, "labelling")
     run_id = uuid.uuid4().hex[:12]
-    staged = _stage_pending(spark, pending, work)
+    staged, staged_texts = _stage_pending(spark, pending, work)
     stats = staged.agg(
         F.count(F.lit(1)).alias("pending"),
-        F.count_if(F.col("review_text").isNull()).alias("without_text"),
-        F.count_distinct("text_key").alias("texts"),
+        F.count_if(F.col("text_key").isNull()).alias("without_text"),
     ).first()
     run = LabelRun(pending=int(stats["pending"]), without_text=int(stats["without_text"]))
-    texts = int(stats["texts"])
+    texts = staged_texts.count()
     if texts == 0:
         return run
     bounds = _chunk_bounds(max(1, math.ceil(texts / texts_per_chunk)))
@@ -120,14 +123,16 @@ def run_labelling(
         if max_chunks is not None and run.chunks_done >= max_chunks:
             break
         in_chunk = (F.col("h") >= F.lit(lo)) & (F.col("h") < F.lit(hi) if hi is not None else F.lit(True))
-        rows = staged.where(in_chunk & F.col("review_text").isNotNull())
+        rows = staged.where(in_chunk & F.col("text_key").isNotNull())
         reply_dir = f"{work}/replies/run={run_id}/chunk={c}"
-        run.sent_texts += write_counted(ops.ask_model(ops.distinct_texts(rows), model, parallelism), reply_dir)
+        run.sent_texts += write_counted(ops.ask_model(staged_texts.where(in_chunk), model, parallelism), reply_dir)
         parsed = with_parsed_reply(spark.read.parquet(reply_dir)).select("text_key", "sentiment", "topic", "status")
         results = rows.select("review_id", "text_key").join(parsed, "text_key")
         batch_id = f"{run_id}-{c:05d}"
+        rejects = Observation(f"rejected_{batch_id}")
+        results = results.observe(rejects, F.count_if(~is_storable(F.col("status"))).alias("rejected"))
         run.labelled += commit(results.where(is_storable(F.col("status"))).select("review_id", "sentiment", "topic"), batch_id)
-        run.rejected += results.where(~is_storable(F.col("status"))).count()
+        run.rejected += int(rejects.get["rejected"])
         run.batches.append(batch_id)
         run.chunks_done += 1
     return run
@@ -160,7 +165,9 @@ def relabel_all(
 
     The new labels are written as a separate generation; readers keep seeing
     the old labels until the rebuild has committed every chunk and the new
-    generation is published with one rename. Reviews are only read.
+    generation is published with one rename. A model that stops answering ends
+    the run with an error before that, and the old labels stay. Reviews are
+    only read.
     """
     pending = once_per_review(reviews, "review_text")
     builder = store.begin_generation()
@@ -186,14 +193,14 @@ def _fresh_store(spark: SparkSession, t: Tables) -> LabelStore:
 def label_reviews_incremental(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = _fresh_store(spark, t)
-    run = label_incrementally(spark, t.reviews, store, configured_model(spark))
+    run = label_incrementally(spark, t.reviews, store, trial_model(spark))
     return store.read(run.batches).orderBy("review_id")
 
 
 def relabel_all_reviews(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = _fresh_store(spark, t)
-    relabel_all(spark, t.reviews, store, configured_model(spark))
+    relabel_all(spark, t.reviews, store, trial_model(spark))
     return store.read().orderBy("review_id")
 
 
@@ -231,7 +238,7 @@ def parse_labels(spark: SparkSession, root: str) -> DataFrame:
 def classify_reviews(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     pending = ops.pending_reviews(t.reviews, t.labels)
-    return ops.classify_reviews(pending, configured_model(spark)).orderBy("review_id")
+    return ops.classify_reviews(pending, trial_model(spark)).orderBy("review_id")
 
 
 def reply_status_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,11 @@ from adlens.operators.constraints import ERROR, check_constraints
 from adlens.sources.csv import read_csv, write_csv
 from adlens.sources.schemas import DAILY_PERFORMANCE, MODEL_TABLES, SCHEMAS
 from adlens.sources.store import BatchTable, VersionedTable, new_work_dir
-from adlens.sources.tables import Tables, conform
+from adlens.sources.store import read_stored as read_stored_rows
+from adlens.sources.tables import Tables, conform, read_table
 
 APPEND_ONLY = ("daily_performance",)
+BATCHED = ("daily_performance", "review_labels")  # tables that later jobs append to
 
 
 @dataclass
@@ -35,31 +38,38 @@ class Loaded:
     rows: int
 
 
-def store_table(spark: SparkSession, warehouse: str, name: str, df: DataFrame) -> int:
-    """Store ``df`` as table ``name``: appended for facts, replaced atomically otherwise."""
+def store_table(spark: SparkSession, warehouse: str, name: str, df: DataFrame, whole: bool = False) -> int:
+    """Store ``df`` as table ``name``: appended for facts unless it is the ``whole`` table, else replaced atomically."""
     path = f"{warehouse.rstrip('/')}/{name}"
+    if name in BATCHED and (whole or name not in APPEND_ONLY):
+        builder = BatchTable(spark, path, SCHEMAS[name]).begin_generation()
+        rows = builder.append(df)
+        builder.commit()
+        return rows
     if name in APPEND_ONLY:
         return BatchTable(spark, path, SCHEMAS[name]).append(df)[1]
     return VersionedTable(spark, path).replace(df)
 
 
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    path = f"{warehouse.rstrip('/')}/{name}"
-    if name in APPEND_ONLY:
-        return BatchTable(spark, path, SCHEMAS[name]).read()
-    return conform(VersionedTable(spark, path).read(), SCHEMAS[name])
+    return read_table(spark, warehouse, name)
 
 
 def load_table(spark: SparkSession, csv_path: str, name: str, warehouse: str, multi_line: bool = True) -> Loaded:
     """Load a headed CSV delivery of table ``name`` into ``warehouse``.
 
-    The audit covers the rules that this table alone can be checked for and is
-    stored beside the table as ``_audit_<name>``.
+    The audit covers the delivery, with references to campaigns checked once
+    campaigns are stored, and is kept beside the table as ``_audit_<name>``.
     """
     typed = read_csv(spark, csv_path, SCHEMAS[name], multi_line)
     rows = store_table(spark, warehouse, name, typed)
     table = read_stored(spark, warehouse, name)
-    audit = check_constraints({name: table})
+    frames = {name: typed}
+    if name == "daily_performance":
+        campaigns = read_stored_rows(spark, f"{warehouse.rstrip('/')}/campaigns", SCHEMAS["campaigns"])
+        if campaigns is not None:
+            frames["campaigns"] = campaigns
+    audit = check_constraints(frames).where(F.col("table_name") == name)
     VersionedTable(spark, f"{warehouse.rstrip('/')}/_audit_{name}").replace(audit)
     return Loaded(table, audit, rows)
 
@@ -83,7 +93,7 @@ def create_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse:
     for name in MODEL_TABLES:
         n_errors = errors.get(name, 0)
         if n_errors == 0:
-            rows = store_table(spark, warehouse, name, typed[name])
+            rows = store_table(spark, warehouse, name, typed[name], whole=True)
             read_stored(spark, warehouse, name).createOrReplaceTempView(name)
         else:
             rows = typed[name].count()
@@ -92,12 +102,18 @@ def create_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse:
 
 
 def append_delivery(
-    spark: SparkSession, delivery: DataFrame, campaigns: DataFrame, fact_path: str, quarantine_path: str
+    spark: SparkSession,
+    delivery: DataFrame,
+    campaigns: DataFrame,
+    fact_path: str,
+    quarantine_path: str,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Append a fact delivery; rows with a null or an unknown campaign go to quarantine.
 
     Returns every delivered row with ``accepted``. The flagged delivery is
-    written once, then split, so both tables come from the same evaluation.
+    written once, then split, so both tables come from the same evaluation. A
+    retry with the same ``delivery_id`` adds only what the first try did not.
     """
     keys = campaigns.select("campaign_id").where(F.col("campaign_id").isNotNull()).distinct()
     keys = keys.withColumn("_known", F.lit(True))
@@ -112,8 +128,9 @@ def append_delivery(
     flagged.write.parquet(staging)
     staged = spark.read.parquet(staging)
     names = [f.name for f in DAILY_PERFORMANCE.fields]
-    BatchTable(spark, fact_path, DAILY_PERFORMANCE).append(staged.where("accepted").select(*names))
-    BatchTable(spark, quarantine_path, DAILY_PERFORMANCE).append(staged.where("NOT accepted").select(*names))
+    batch = delivery_id or uuid.uuid4().hex
+    BatchTable(spark, quarantine_path, DAILY_PERFORMANCE).append(staged.where("NOT accepted").select(*names), batch)
+    BatchTable(spark, fact_path, DAILY_PERFORMANCE).append(staged.where("accepted").select(*names), batch)
     return staged
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +49,7 @@ class Fs:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._gateway = spark.sparkContext._gateway
 
     def _resolve(self, path: str):
         p = self._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,9 +63,23 @@ class Fs:
         fs, p = self._resolve(path)
         fs.mkdirs(p)
 
-    def rename(self, src: str, dst: str) -> bool:
-        fs, s = self._resolve(src)
-        return bool(fs.rename(s, self._jvm.org.apache.hadoop.fs.Path(dst)))
+    def publish(self, src: str, dst: str) -> bool:
+        """Rename ``src`` to ``dst``; False, and nothing moved, if ``dst`` exists.
+
+        A plain rename would move the folder into an existing one instead.
+        """
+        hadoop = self._jvm.org.apache.hadoop.fs
+        keep = self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename").getEnumConstants()[0]
+        options = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = keep
+        source = hadoop.Path(src)
+        try:
+            hadoop.FileContext.getFileContext(source.toUri(), self._conf).rename(source, hadoop.Path(dst), options)
+        except Py4JJavaError as error:
+            if self.exists(dst) and self.exists(src):
+                return False
+            raise error
+        return True
 
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._resolve(path)
@@ -85,6 +101,16 @@ def _version_dirs(fs: Fs, path: str, prefix: str = "v=") -> list[int]:
     return sorted(int(d[len(prefix):]) for d in fs.list_dirs(path) if d.startswith(prefix) and d[len(prefix):].isdigit())
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The current rows of a table stored at ``path`` by either class below; None if there is none."""
+    versions = _version_dirs(Fs(spark), path)
+    if not versions:
+        return None
+    base = f"{path}/v={versions[-1]}"
+    names = [f.name for f in schema.fields]
+    return spark.read.schema(schema).option("basePath", base).option("recursiveFileLookup", "true").parquet(base).select(*names)
+
+
 class VersionedTable:
     """A Parquet table replaced atomically: every write is a new version folder."""
 
@@ -103,8 +129,8 @@ class VersionedTable:
         rows = write_counted(df, staging)
         self.fs.mkdirs(self.path)
         version = (self.current_version() or 0) + 1
-        if not self.fs.rename(staging, f"{self.path}/v={version}"):
-            raise RuntimeError(f"could not publish version {version} of {self.path}")
+        while not self.fs.publish(staging, f"{self.path}/v={version}"):
+            version += 1  # another writer took this one
         return rows
 
     def read(self) -> DataFrame:
@@ -177,8 +203,8 @@ class BatchTable:
             return batch_id, 0
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         rows = write_counted(self._conform(labels), staging)
-        if not self.fs.rename(staging, f"{self._gen_dir(gen)}/batch={batch_id}"):
-            raise RuntimeError(f"could not commit batch {batch_id} of {self.path}")
+        if not self.fs.publish(staging, f"{self._gen_dir(gen)}/batch={batch_id}"):
+            return batch_id, 0  # the same batch was committed meanwhile
         return batch_id, rows
 
     def begin_generation(self) -> "GenerationBuilder":
@@ -229,6 +255,6 @@ class GenerationBuilder:
         """Publish the generation; readers switch to it in one rename."""
         gen = (self.store.generation() or 0) + 1
         self.store.fs.mkdirs(self.store.path)
-        if not self.store.fs.rename(self.staging, self.store._gen_dir(gen)):
-            raise RuntimeError(f"could not publish generation {gen} of {self.store.path}")
+        while not self.store.fs.publish(self.staging, self.store._gen_dir(gen)):
+            gen += 1  # another writer took this one
         return gen

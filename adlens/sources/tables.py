@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlens.sources.schemas import SCHEMAS
+from adlens.sources.store import read_stored
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,8 +26,13 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One model table of the folder ``root`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name])
+    """One model table of the folder ``root`` with its declared schema.
+
+    A table that a load or labelling job stored under its plain name comes
+    before a file of the same table.
+    """
+    stored = read_stored(spark, f"{root.rstrip('/')}/{name}", SCHEMAS[name])
+    return stored if stored is not None else conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name])
 
 
 class Tables:

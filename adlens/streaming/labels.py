@@ -9,6 +9,7 @@ reviews.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,15 @@ def start_reply_merge(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Insert a label from the first storable reply of each review still without one."""
+    """Insert a label from the first storable reply of each review still without one.
+
+    Batches are named for the stream, whose id its checkpoint keeps, and the
+    epoch: a replay finds its batch stored, another stream's batches differ.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         inserted = merge_replies_into_labels(batch, store.read(), reviews)
-        store.append(inserted, batch_id=f"replies-{epoch:08d}")
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        store.append(inserted, batch_id=f"replies-{stream}-{epoch:08d}")
 
     return _start(replies, handle, checkpoint, available_now, "reply_merge")

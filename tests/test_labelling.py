@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.labels import PROMPT_PREFIX, PROMPT_SUFFIX, parse_reply_text
-from adlens.models.chat import ChatModel
+from adlens.models.chat import ChatModel, NoAnswer
 from adlens.models.stub import KeywordModel
 from adlens.operators import labelling as ops
 from adlens.plans import labelling as jobs
 from adlens.sources.store import LabelStore, new_work_dir
-from adlens.sources.tables import read_table
+from adlens.sources.tables import Tables, read_table
 
 # Model replies below are made up for the test.
 REPLY_CASES = [
@@ -182,9 +182,33 @@ def test_chat_model_with_fake_transport():
     assert body["messages"] == [{"role": "user", "content": "p1"}]
 
 
-def test_chat_model_gives_up_with_empty_reply():
-    def transport(url, body, timeout):
-        raise OSError("connection refused")
+def refuse(url, body, timeout):
+    raise OSError("connection refused")
+
+
+def test_silent_model_raises():
+    model = ChatModel("http://model-host:11434", "some-model", retries=2, backoff=0, transport=refuse)
+    with pytest.raises(NoAnswer):
+        model(["p"])
+
+
+def test_silent_model_leaves_stored_labels(spark, sf0001):
+    initial = read_table(spark, sf0001, "review_labels")
+    reviews = read_table(spark, sf0001, "reviews")
+    silent = ChatModel("http://model-host:11434", "some-model", retries=0, backoff=0, transport=refuse)
+    store = LabelStore(spark, new_work_dir(spark, "test-labels")).create(initial)
+    for job in (jobs.relabel_all, jobs.label_incrementally):
+        with pytest.raises(Exception, match="no answer"):
+            job(spark, reviews, store, silent)
+        assert store.read().count() == initial.count()
+
+
+def test_constants_outside_json_are_rejected():
+    for value in ("NaN", "Infinity", "-Infinity"):
+        assert parse_reply_text('{"sentiment":"positive","topic":"price","x":%s}' % value) == (None, None)
+
 
-    model = ChatModel("http://model-host:11434", "some-model", retries=2, backoff=0, transport=transport)
-    assert parse_reply_text(model(["p"])[0]) == (None, None)
+def test_merge_parses_each_reply_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = ops.merge_replies_into_labels(t.model_replies, t.labels, t.reviews)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

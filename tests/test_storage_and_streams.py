@@ -8,7 +8,9 @@ from adlens.operators.constraints import check_constraints
 from adlens.plans import loading, reports
 from adlens.sources.csv import read_csv, write_csv
 from adlens.sources.schemas import MODEL_TABLES, SCHEMAS
-from adlens.sources.store import BatchTable, VersionedTable, new_work_dir
+from adlens.operators.labelling import merge_replies_into_labels
+from adlens.sources.store import BatchTable, LabelStore, VersionedTable, new_work_dir
+from adlens.streaming.labels import read_reply_stream, start_reply_merge
 from adlens.sources.tables import Tables, read_table
 from adlens.streaming import facts as fact_streams
 
@@ -129,3 +131,45 @@ def test_spend_quantiles_rank_error(spark, sf001):
         for p, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert (spend < float(v)).sum() <= (p + 0.01) * row.n
             assert (spend <= float(v)).sum() >= (p - 0.01) * row.n
+
+
+def test_second_writer_takes_the_next_version(spark):
+    path = new_work_dir(spark, "test-writers")
+    first, second = VersionedTable(spark, path), VersionedTable(spark, path)
+    first.replace(spark.range(3))
+    second.current_version = lambda: None  # what a writer saw before the first one finished
+    second.replace(spark.range(5))
+    assert first.read().count() == 5
+    assert spark.read.parquet(f"{path}/v=1").count() == 3
+
+
+def test_tables_created_twice_are_the_same(spark, sf0001):
+    t = Tables(spark, sf0001)
+    campaigns = t.campaigns.where("channel IS NOT NULL AND objective IS NOT NULL AND end_date IS NOT NULL AND daily_budget IS NOT NULL")
+    facts = t.perf.dropna().join(campaigns.select("campaign_id"), "campaign_id", "left_semi").dropDuplicates(["campaign_id", "date"])
+    warehouse = new_work_dir(spark, "test-warehouse")
+    counts = []
+    for _ in range(2):
+        loading.store_table(spark, warehouse, "daily_performance", facts, whole=True)
+        counts.append(loading.read_stored(spark, warehouse, "daily_performance").count())
+    assert counts == [facts.count()] * 2
+
+
+def test_retried_delivery_adds_nothing(spark, odd):
+    t, work = Tables(spark, odd), new_work_dir(spark, "test-retry")
+    for _ in range(2):
+        loading.append_delivery(spark, t.perf, t.campaigns, f"{work}/facts", f"{work}/quarantine", "delivery-1")
+    stored = [BatchTable(spark, f"{work}/{x}", SCHEMAS["daily_performance"]).read().count() for x in ("facts", "quarantine")]
+    assert sum(stored) == t.perf.count()
+
+
+def test_reply_stream_with_a_new_checkpoint_still_inserts(spark, sf0001):
+    t, work = Tables(spark, sf0001), new_work_dir(spark, "test-replies")
+    store = LabelStore(spark, f"{work}/labels").create(t.labels)
+    early, late = t.model_replies.where("reply_id % 2 = 0"), t.model_replies.where("reply_id % 2 = 1")
+    for name, part in (("a", early), ("b", late)):
+        part.write.parquet(f"{work}/{name}")
+        before, due = store.read().count(), merge_replies_into_labels(part, store.read(), t.reviews).count()
+        query = start_reply_merge(spark, read_reply_stream(spark, f"{work}/{name}"), t.reviews, store, f"{work}/checkpoint-{name}", True)
+        query.awaitTermination()
+        assert due and store.read().count() == before + due
