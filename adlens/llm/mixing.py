@@ -64,14 +64,16 @@ def balanced_rates(lengths: DataFrame, targets: DataFrame, most: int = 3) -> Dat
     joined = lengths.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     typical = F.greatest(F.lit(1.0), F.sum(size * F.col("words")).over(Window.partitionBy("source")) / F.greatest(F.col("source_size"), F.lit(1)))
     table = stored(joined.withColumn("typical", typical), "lengths")
-    state = targets.select(F.col("source").alias("of"), F.lit(0.0).alias("multiplier"), F.lit(-STEEPEST).alias("low"), F.lit(STEEPEST).alias("high"))
+    whole = F.col("source_size") * most
+    even = F.ln(F.col("target") * (most - 1) / (whole - F.col("target")))  # right if all documents were of typical length
+    first = F.when((F.col("target") > 0) & (F.col("target") < whole), even).otherwise(F.lit(0.0))
+    state = targets.select(F.col("source").alias("of"), first.alias("multiplier"), F.lit(-STEEPEST).alias("low"), F.lit(STEEPEST).alias("high"))
     for _ in range(NEWTON_STEPS):
         rated = table.join(state, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", _rate(F.col("multiplier"), most))
         slope = F.col("rate") * (1 - F.col("rate") / most) * F.col("words") / F.col("typical")
         sums = rated.groupBy("of", "multiplier", "low", "high", "target", "source_size").agg(
             F.sum(size * F.col("rate")).alias("taken"), F.sum(size * slope).alias("slope"))
         # Newton on the log odds of the share taken, which are nearly linear in the multiplier.
-        whole = F.col("source_size") * most
         odds = F.ln(F.col("target") * (whole - F.col("taken")) / (F.col("taken") * (whole - F.col("target"))))
         step = F.col("multiplier") + odds * F.col("taken") * (whole - F.col("taken")) / (whole * F.col("slope"))
         low = F.when(F.col("taken") < F.col("target"), F.col("multiplier")).otherwise(F.col("low"))

@@ -130,6 +130,8 @@ def _grow(rows: dict[str, np.ndarray], wanted: np.ndarray, most: int) -> list[Co
                 for above in (True, False):
                     cover = inside & ((values > threshold) == above)
                     hits = np.count_nonzero(cover & wanted)
+                    if not hits:
+                        continue
                     options.append((_worth(hits, np.count_nonzero(cover) - hits), Condition(name, above, threshold)))
         top, condition = max(options, default=(0.0, None))
         if condition is None or top <= best + 1e-3:
