@@ -73,7 +73,7 @@ def _scan(known: np.ndarray | None = None, least_words: int = 0):
                     first, second = _slots(keys)
                     kept &= _has(known, first) & _has(known, second)
                 at, keys = at[kept], keys[kept]
-                yield pd.DataFrame({"row": rows[words.text[at]], "seed": keys.view(np.int64), "around": list(_around(words, at))})
+                yield pd.DataFrame({"row": rows[words.text[at]], "seed": keys.view(np.int64), "around": pd.Series(list(_around(words, at)), dtype=object)})
 
     return scan
 

@@ -121,22 +121,22 @@ def _worth(hits: np.ndarray, rest: np.ndarray) -> np.ndarray:
 
 
 def _grow(rows: dict[str, np.ndarray], wanted: np.ndarray, most: int) -> list[Condition]:
-    """Add the condition that purifies the cover most, until none does."""
-    conditions, inside, best = [], np.ones(len(wanted), bool), 0.0
+    """Add the condition that gains most purity over the most wanted rows, until none gains."""
+    conditions, inside = [], np.ones(len(wanted), bool)
     while len(conditions) < most:
-        options = []
+        before, options = np.log2(wanted[inside].mean()), []
         for name, values in rows.items():
             for threshold in np.unique(np.quantile(values[inside], np.linspace(0, 1, 65)[:-1])).tolist():
                 for above in (True, False):
                     cover = inside & ((values > threshold) == above)
                     hits = np.count_nonzero(cover & wanted)
-                    if not hits:
-                        continue
-                    options.append((_worth(hits, np.count_nonzero(cover) - hits), Condition(name, above, threshold)))
-        top, condition = max(options, default=(0.0, None))
-        if condition is None or top <= best + 1e-3:
+                    if hits:
+                        gain = hits * (np.log2(hits / np.count_nonzero(cover)) - before)
+                        options.append((gain, Condition(name, above, threshold)))
+        gain, condition = max(options, default=(0.0, None))
+        if gain <= 1e-6:
             break
-        conditions, best = conditions + [condition], top
+        conditions.append(condition)
         inside &= condition.holds(rows)
     return conditions
 

@@ -41,11 +41,18 @@ def slot_sizes(found: DataFrame) -> pd.DataFrame:
 def balanced_map(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None, slack: float = 0.01) -> dict[int, int]:
     """Slot -> shard, even in bytes.
 
-    Slots that ``current`` places stay unless their shard holds more than its
-    share and ``slack``; the largest slots are placed first, each on the
-    smallest shard.
+    ``current`` stays if no shard is off its share by more than ``slack``. Else
+    its slots stay as far as their shards' shares go; the others move, largest
+    first, each to the smallest shard.
     """
-    share = sum(sizes.values()) / shards * (1 + slack)
+    share = sum(sizes.values()) / shards
+    if current:
+        now = [0] * shards
+        for slot, shard in current.items():
+            if shard < shards:
+                now[shard] += sizes.get(slot, 0)
+        if sum(now) == sum(sizes.values()) and all(abs(size - share) <= slack * share for size in now):
+            return current
     held, placed, free = [0] * shards, {}, []
     for slot in sorted(range(SLOTS), key=lambda s: (-sizes.get(s, 0), s)):
         shard = (current or {}).get(slot)
