@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.words import mix, pieces
 
-TRAINING_TEXTS = 4_000  # labelled texts that training takes at most, as many of each label as there are
+TRAINING_TEXTS = 2_000  # labelled texts that training takes at most, as many of each label as there are
 BUCKETS = 1 << 17
 LENGTHS = (3, 4, 5)
 DIMENSIONS = 8
