@@ -126,7 +126,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
         tokens = _tokens(batch["text"])
         in_training = ~batch["held_out"].to_numpy(bool)[tokens.text]
         found = _sequence_keys(tokens, order)
-        distinct = np.unique(np.concatenate([keys for _, keys in found]))
+        # With counts numpy sorts the keys; without, it hashes them, which takes far longer for so many.
+        distinct, _ = np.unique(np.concatenate([keys for _, keys in found]), return_counts=True)
         trained, times = np.unique(np.concatenate([keys[in_training[at]] for at, keys in found]), return_counts=True)
         counts = np.zeros(len(distinct), np.int64)
         counts[np.searchsorted(distinct, trained)] = times
