@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from adlens.llm.words import Words, cut, mix
+from adlens.llm.words import Words, cut, mix, portions
 
 # Words that count in a span. Together they hit every 13-word stretch with up to two substitutions.
 SEEDS = ("11111", "110111")
@@ -64,7 +64,7 @@ def _around(words: Words, at: np.ndarray) -> np.ndarray:
 def _scan(known: np.ndarray | None = None, least_words: int = 0):
     """Reader of (row, text) frames that returns their seeds, only those in the bitmap ``known`` if given."""
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (whole.iloc[part] for whole in frames for part in portions(whole["text"])):
             words, rows = cut(frame["text"], lower=True), frame["row"].to_numpy()
             long_enough = np.diff(words.bounds()) >= least_words
             for at, keys in _seeds(words):

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.words import Words, cut, mix, sequences
+from adlens.llm.words import Words, cut, mix, portions, sequences
 
 LABELLED_ROWS = 20_000  # the rules are learned from at most so many labelled documents
 REPEAT_WINDOW = 8
@@ -45,7 +45,11 @@ def _repeated_lines(text: str) -> tuple[int, int]:
 
 def measure(texts: pd.Series) -> pd.DataFrame:
     """Counts for each text: one row of ``COUNTS``. A null text has none of anything."""
-    texts = texts.fillna("")
+    texts = texts.astype(object).fillna("")
+    return pd.concat([_measure(texts.iloc[part]) for part in portions(texts)], ignore_index=True)
+
+
+def _measure(texts: pd.Series) -> pd.DataFrame:
     words = cut(texts)
     same = np.flatnonzero((words.keys[1:] == words.keys[:-1]) & (words.text[1:] == words.text[:-1]))
     lines = np.array([_repeated_lines(text) for text in texts], np.int64).reshape(-1, 2)

@@ -14,11 +14,13 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 17  # texts are cut in pieces of about this size, to bound temporary arrays
+PORTION = 1 << 20  # characters measured together where each word takes many bytes of temporary arrays
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
 
@@ -95,6 +97,13 @@ def pieces(texts: Iterable[str | None], lower: bool = False) -> Iterator[tuple[i
         yield _joined(first, held)
 
 
+def portions(texts: pd.Series) -> list[slice]:
+    """Consecutive parts of a batch, of about ``PORTION`` characters or one longer text each; at least one part."""
+    upto = texts.str.len().fillna(0).to_numpy(np.int64).cumsum() // PORTION
+    cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(texts)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
 def _joined(first: int, held: list[bytes]) -> tuple[int, int, bytes, np.ndarray]:
     starts = np.cumsum([0] + [len(x) + 1 for x in held[:-1]])
     return first, len(held), b"\n".join(held), starts
