@@ -21,8 +21,8 @@ from adlens.functions.labels import (
     is_storable,
     with_parsed_reply,
 )
-from adlens.functions.metrics import pct
-from adlens.operators.reviews import once_per_review
+from adlens.functions.metrics import month_start, pct
+from adlens.operators.reviews import HIGH_RATING, LOW_RATING, once_per_review
 
 Model = Callable[[list[str]], list[str]]
 
@@ -191,6 +191,33 @@ def reply_status_summary(replies: DataFrame) -> DataFrame:
     )
 
 
+def label_drift_by_model(replies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per model and month of the review: labels, and how many are positive or contradict the rating.
+
+    A model's label for a review is its earliest reply that parses, so models
+    are compared by what each would have stored alone.
+    """
+    parsed = with_parsed_reply(replies.select("reply_id", "review_id", "model", "reply", "replied_at"))
+    # A condition inside the aggregate: a filter would be pushed down and parse every reply twice.
+    storable = is_storable(F.col("status"))
+    first = F.min_by(F.when(storable, F.col("sentiment")), F.when(storable, F.struct("replied_at", "reply_id")))
+    labels = parsed.groupBy("review_id", "model").agg(first.alias("sentiment")).where("sentiment IS NOT NULL")
+    positive = F.col("sentiment") == "positive"
+    disagrees = (positive & (F.col("rating") <= LOW_RATING)) | (
+        (F.col("sentiment") == "negative") & (F.col("rating") >= HIGH_RATING))
+    return (
+        labels.join(once_per_review(reviews, "rating", month_start("date").alias("month")), "review_id")
+        .groupBy("model", "month")
+        .agg(F.count(F.lit(1)).alias("labels"), F.count_if(positive).alias("positive"), F.count_if(disagrees).alias("disagreeing"))
+        .select(
+            "model", "month", "labels",
+            pct("positive", "labels", 2).alias("positive_pct"),
+            pct("disagreeing", "labels", 2).alias("disagreeing_pct"),
+        )
+        .orderBy("model", "month")
+    )
+
+
 # Reference SQL for the parts of labelling SQL can state.
 
 PENDING_REVIEWS_SQL = """

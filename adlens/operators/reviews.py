@@ -132,6 +132,48 @@ def rating_label_disagreement(labels: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
+def complaint_terms(labels: DataFrame, reviews: DataFrame, most: int = 20) -> DataFrame:
+    """The words that set each complaint topic apart from the others, strongest first.
+
+    A word's weight is the share of the topic's complaints that contain it less
+    its share of all other complaints. Words are counted once per complaint,
+    whatever their case. Only counts per word and topic are compared.
+    """
+    complaints = once_per_review(labels.where((F.col("sentiment") == "negative") & F.col("topic").isin(*TOPICS)), "topic")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)))
+    read = (
+        reviews.where("review_text IS NOT NULL").select("review_id", "review_text")
+        .join(complaints, "review_id")
+        .select("review_id", "topic", words.alias("words"))
+        .dropDuplicates(["review_id"])
+    )
+    everywhere = Window.partitionBy()
+    totals = read.groupBy("topic").agg(F.count(F.lit(1)).alias("of_topic")).withColumn(
+        "of_others", F.sum("of_topic").over(everywhere) - F.col("of_topic"))
+    counts = read.select("topic", F.explode("words").alias("word")).groupBy("word", "topic").agg(F.count(F.lit(1)).alias("complaints"))
+    others = F.sum("complaints").over(Window.partitionBy("word")) - F.col("complaints")
+    # The difference of both shares, times both totals: whole numbers, so ties are exact.
+    ahead = F.when(
+        F.col("of_others") > 0,
+        F.col("complaints").cast("decimal(19,0)") * F.col("of_others") - F.col("others").cast("decimal(19,0)") * F.col("of_topic"),
+    ).otherwise(F.col("complaints"))
+    best_first = Window.partitionBy("topic").orderBy(F.col("ahead").desc(), "word")
+    return (
+        counts.withColumn("others", others)
+        .join(totals, "topic")
+        .withColumn("ahead", ahead)
+        .where("ahead > 0")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= most)
+        .select(
+            "topic", "rank", "word", "complaints",
+            pct("complaints", "of_topic", 2).alias("topic_pct"),
+            F.coalesce(pct("others", "of_others", 2), F.lit(0)).cast("decimal(38,2)").alias("elsewhere_pct"),
+        )
+        .orderBy("topic", "rank")
+    )
+
+
 def label_coverage(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled, pending and orphan label counts with vocabulary quality, as one row.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import approx, calendar, facts_quality, performance, reviews
+from adlens.operators import approx, calendar, decisions, facts_quality, labelling, performance, reviews
 from adlens.sources.tables import Tables
 
 
@@ -222,3 +222,33 @@ def corrected_channel_roas(spark: SparkSession, root: str) -> DataFrame:
 def corrected_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trend over the latest delivery of each campaign day (restatements applied)."""
     return performance.monthly_trend(facts_quality.latest_fact_rows(Tables(spark, root).perf))
+
+
+def late_stop_losses(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return decisions.late_stop_losses(t.perf, t.campaigns)
+
+
+def budget_pacing_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return decisions.budget_pacing_alerts(t.perf, t.campaigns)
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return decisions.restatement_impact(t.perf, t.campaigns)
+
+
+def roas_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return decisions.roas_change_drivers(t.perf, t.campaigns)
+
+
+def label_drift_by_model(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return labelling.label_drift_by_model(t.model_replies, t.reviews)
+
+
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reviews.complaint_terms(t.labels, t.reviews)
