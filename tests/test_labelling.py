@@ -212,3 +212,12 @@ def test_merge_parses_each_reply_once(spark, sf0001):
     t = Tables(spark, sf0001)
     plan = ops.merge_replies_into_labels(t.model_replies, t.labels, t.reviews)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_reply_status_summary_by_hand(spark):
+    # Model replies are made up for the test.
+    good, odd_topic = '{"sentiment":"positive","topic":"price"}', '{"sentiment":"positive","topic":"scent"}'
+    replies = [(1, "a", good), (1, "a", good), (2, "a", odd_topic), (3, "b", "no"), (3, "b", '{"sentiment":NaN}'), (4, "b", good)]
+    df = spark.createDataFrame(replies, "review_id long, model string, reply string")
+    got = [(r.model, r.status, r.replies, r.reviews, float(r.share_pct)) for r in ops.reply_status_summary(df).collect()]
+    assert got == [("a", "off_vocabulary", 1, 1, 33.3), ("a", "ok", 2, 1, 66.7), ("b", "invalid", 2, 1, 66.7), ("b", "ok", 1, 1, 33.3)]
