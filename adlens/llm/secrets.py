@@ -3,8 +3,8 @@
 Assignments, access keys and long hexadecimal strings are reported wherever they
 stand. Account names, opaque strings and service addresses are common and
 harmless alone. Together they are a credential: an interval join finds the
-opaque strings that have an account name within reach, and reports both, with
-any service address near them.
+opaque strings that have an account name or an access key within reach, and
+reports both, with any service address near them.
 
 Everything runs on built-in functions. Positions are code points from 0, ends
 exclusive.
@@ -23,8 +23,10 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{16,}"  # whole runs of 20 characters or more
 HEX = r"[0-9a-f]{24,}"
-IDENTIFIER = r"(?i)\b(?:user(?:name)?|login|account|client_?id|access_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}"
-OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
+IDENTIFIER = r"(?i)(?:\b|(?<=_))(?:user(?:name)?|login|account|client_?id|access_?(?:key_?)?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}"
+# An access key with fewer than 16 characters around it is the key alone, not a secret beside it.
+_KEY_ALONE = r"[A-Za-z0-9+/_-]{0,15}AKIA[A-Z0-9]{16,}+[A-Za-z0-9+/_-]{0,15}(?![A-Za-z0-9+/_-])"
+OPAQUE = rf"(?<![A-Za-z0-9+/_-])(?!{_KEY_ALONE})(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{{16,}}"
 ENDPOINT = r"(?i)\b(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|redis|amqp|mongodb)://[^\s\"'<>]+"
 
 KINDS = ("assign", "access", "hex", "identifier", "opaque", "endpoint")
@@ -52,15 +54,24 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
 
 
 def _linked(found: DataFrame) -> DataFrame:
-    """(row_key, linked) for rows in which parts of a credential stand together."""
-    parts = found.where((F.size("identifiers") > 0) & (F.size("opaque") > 0)).select(
-        "row_key", F.explode(F.concat("identifiers", "opaque", "endpoints")).alias("part")).distinct()
+    """(row_key, linked) for rows in which parts of a credential stand together.
+
+    An access key is a part too: beside a secret it names the account, beside an
+    account name it is what that account uses. ``linked`` leaves it out, as
+    ``base`` has it.
+    """
+    access = F.filter("base", lambda s: s["kind"] == KINDS.index("access"))
+    kinds = sum(((F.size(spans) > 0).cast("int") for spans in ("identifiers", "opaque", access)), F.lit(0))
+    parts = found.where(kinds >= 2).select(
+        "row_key", F.explode(F.concat("identifiers", "opaque", "endpoints", access)).alias("part")).distinct()
     near = Window.partitionBy("row_key").orderBy("part.start").rangeBetween(-REACH, REACH)
 
     def has(kind: str) -> Column:
-        return F.max(F.col("part.kind") == KINDS.index(kind)).over(near)
+        return F.max((F.col("part.kind") == KINDS.index(kind)).cast("int")).over(near)
 
-    together = parts.select("row_key", "part", (has("identifier") & has("opaque")).alias("together")).where("together")
+    near_kinds = has("identifier") + has("opaque") + has("access")
+    together = parts.select("row_key", "part", near_kinds.alias("near_kinds")).where(
+        (F.col("near_kinds") >= 2) & (F.col("part.kind") != KINDS.index("access")))
     return together.groupBy("row_key").agg(F.collect_list("part").alias("linked"))
 
 
