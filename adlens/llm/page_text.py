@@ -1,17 +1,18 @@
 """Main text of web pages, without the template of their site.
 
-A site repeats its menus, headers and notices on many pages. Every element
-subtree outside the article is hashed, Spark counts on how many pages of a host
-each hash occurs, and subtrees that recur are deleted. Elements whose name or
-class says that they aren't main text go at once, and where a page marks its
-article, only that is kept: paragraphs that several articles of a host share
-are text and stay.
+A site repeats its menus, headers and notices on many pages. Element subtrees
+are hashed, Spark counts on how many pages of a host each hash occurs, and
+subtrees that recur are deleted. Elements whose name or class says that they
+aren't main text go at once. Where a page marks an article, that is a hint:
+within it only containers can recur, as paragraphs that several articles share
+are text, and an article with half of the page's text is never template.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -45,6 +46,8 @@ INLINE = frozenset((
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img").split())
 #: An open one of these ends where the next begins.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
+#: Elements that can be template within an article.
+CONTAINERS = frozenset("article main section div center ul ol dl table details fieldset figure".split())
 
 
 class _Element(NamedTuple):
@@ -54,35 +57,56 @@ class _Element(NamedTuple):
     first_block: int
 
 
-class Page(NamedTuple):
-    """Blocks of text in page order, whether an article holds them, and the subtrees around each."""
+class _Subtree(NamedTuple):
+    """An element's blocks of text, from ``first`` up to ``end``."""
 
-    texts: list[str]
-    in_article: list[bool]
-    subtrees: list[list[int]]
+    name: str
+    article: bool
+    in_article: bool
+    first: int
+    end: int
+
+
+class Block(NamedTuple):
+    """Text and the keys of the subtrees around it that can be template."""
+
+    text: str
+    subtrees: list[int]
 
 
-def parse(source: str | None) -> Page:
-    """Cut a page into blocks. Tags may be missing, unclosed or cut off."""
+def _blocks(texts: list[str], elements: list[_Subtree]) -> list[Block]:
+    blocks = [Block(text, []) for text in texts]
+    before = [0, *accumulate(map(len, texts))]
+    article = max((x for x in elements if x.article), key=lambda x: (x.name == "article", before[x.end] - before[x.first]), default=None)
+    if article and 2 * (before[article.end] - before[article.first]) < before[-1]:
+        article = None  # a teaser beside the main text
+    for x in elements:
+        holds_article = article and x.first <= article.first and article.end <= x.end
+        if x.name in ("html", "body") or holds_article or (x.in_article and x.name not in CONTAINERS):
+            continue
+        key = xxhash.xxh64_intdigest("\n".join([x.name, *texts[x.first:x.end]])) - (1 << 63)
+        for block in blocks[x.first:x.end]:
+            block.subtrees.append(key)
+    return blocks
+
+
+def parse(source: str | None) -> list[Block]:
+    """Cut a page into blocks, in page order. Tags may be missing, unclosed or cut off."""
     source = source or ""
-    page, open_elements, line, at = Page([], [], []), [], [], 0
+    texts, elements, open_elements, line, at = [], [], [], [], 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text and not any(x.dropped for x in open_elements):
-            page.texts.append(text)
-            page.in_article.append(any(x.article for x in open_elements))
-            page.subtrees.append([])
+            texts.append(text)
 
     def close() -> None:
         end_block()
         element = open_elements.pop()
-        blocks = range(element.first_block, len(page.texts))
-        if blocks and element.name not in ("html", "body") and not any(page.in_article[i] for i in blocks):
-            key = xxhash.xxh64_intdigest("\n".join([element.name, *(page.texts[i] for i in blocks)])) - (1 << 63)
-            for i in blocks:
-                page.subtrees[i].append(key)
+        if element.first_block < len(texts):
+            in_article = any(x.article for x in open_elements)
+            elements.append(_Subtree(element.name, element.article, in_article, element.first_block, len(texts)))
 
     while match := _TOKEN.search(source, at):
         line.append(source[at:match.start()])
@@ -104,7 +128,7 @@ def parse(source: str | None) -> Page:
             names = {word for _, value in _marks(match[3]) for word in re.split(r"[\s_-]+", value.lower())}
             in_article = any(x.article for x in open_elements)
             dropped = name in DROPPED or bool(names & DROPPED_NAMES) or (name == "header" and not in_article)
-            open_elements.append(_Element(name, dropped, name in ("article", "main") or "main" in names, len(page.texts)))
+            open_elements.append(_Element(name, dropped, name in ("article", "main") or "main" in names, len(texts)))
             if name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(source, at)
                 line.append("" if open_elements[-1].dropped else source[at:end.start() if end else None])
@@ -114,7 +138,7 @@ def parse(source: str | None) -> Page:
     end_block()
     while open_elements:
         close()
-    return page
+    return _blocks(texts, elements)
 
 
 def _marks(attributes: str) -> list[tuple[str, str]]:
@@ -126,32 +150,28 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space within a block becomes one space, and blocks are joined by one.
     Null and empty pages have an empty text. Pages without a url share a host.
-    Copies of a page count once as evidence of a template. Repeated rows have
+    Pages of one host with equal text count once as evidence of a template. Repeated rows have
     the same text each; other columns are ignored; no rows give none.
     """
-    @F.pandas_udf("article string, blocks array<struct<text:string,subtrees:array<long>>>")
-    def parsed(sources: pd.Series) -> pd.DataFrame:
-        rows = []
-        for page in map(parse, sources):
-            found = " ".join(x for x, inside in zip(page.texts, page.in_article) if inside)
-            outside = [{"text": x, "subtrees": y} for x, y, inside in zip(page.texts, page.subtrees, page.in_article) if not inside]
-            rows.append((found if any(page.in_article) else None, outside))
-        return pd.DataFrame(rows, columns=["article", "blocks"])
+    @F.pandas_udf("array<struct<text:string,subtrees:array<long>>>")
+    def parsed(sources: pd.Series) -> pd.Series:
+        return pd.Series([[block._asdict() for block in parse(source)] for source in sources], dtype=object)
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     read = stored(pages.select(
-        "page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"),
-        F.xxhash64("html").alias("page_key"), parsed("html").alias("page")).select("*", "page.*").drop("page"), "pages")
+        "page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"), parsed("html").alias("blocks")), "pages")
+    read = read.withColumn("page_key", F.xxhash64("blocks.text"))
 
     per_page = read.select("host", "page_key", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree")).distinct()
     sizes = read.groupBy("host").agg(F.count_distinct("page_key").alias("pages"))
     counted = per_page.groupBy("host", "subtree").agg(F.count("*").alias("seen"))
     template = counted.join(sizes, "host").where((F.col("seen") >= LEAST_PAGES) & (F.col("seen") >= LEAST_SHARE * F.col("pages")))
 
-    open_pages = read.where("article is null").select("row_key", "host", "blocks").dropDuplicates(["row_key"])
-    subtrees = open_pages.select("row_key", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
+    subtrees = read.select("row_key", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
     deleted = subtrees.join(template, ["host", "subtree"]).groupBy("row_key").agg(F.collect_set("subtree").alias("deleted"))
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("deleted", F.array().cast("array<bigint>"))))
-    rest = read.where("article is null").join(deleted, "row_key", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
-    return read.where("article is not null").select("page_id", "url", F.col("article").alias("text")).union(rest)
+    # Pages without a subtree that could be template need no join.
+    can_recur = F.exists("blocks", lambda b: F.size(b["subtrees"]) > 0)
+    joined = read.where(can_recur).join(deleted, "row_key", "left").select("page_id", "url", kept.alias("blocks"))
+    return joined.union(read.where(~can_recur).select("page_id", "url", "blocks")).select(
+        "page_id", "url", F.array_join("blocks.text", " ").alias("text"))
