@@ -34,11 +34,14 @@ DROPPED = frozenset((
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu").split())
 #: Their content is plain characters up to the end tag.
 RAW = frozenset("script style textarea title".split())
-#: Words of a class, id or role that mark what isn't main text.
+#: Whole names in a class, id or role that mark what isn't main text.
 DROPPED_NAMES = frozenset((
     "ad ads advert advertisement advertising banner sponsored promo cookie cookies consent notice popup modal sidebar menu navbar "
     "nav navigation breadcrumb breadcrumbs header footer comment comments disqus share sharing social newsletter subscribe related "
-    "contentinfo complementary search").split())
+    "contentinfo complementary search site-header site-footer site-nav main-nav main-menu nav-menu cookie-banner cookie-notice "
+    "cookie-consent ad-banner ad-container share-buttons social-links related-posts related-articles").split())
+#: Those that mark the main text.
+MAIN_NAMES = frozenset("main main-content".split())
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line of text; all others begin and end a block.
@@ -53,6 +56,7 @@ CONTAINERS = frozenset("article main section div center ul ol dl table details f
 class _Element(NamedTuple):
     name: str
     dropped: bool
+    named: bool
     article: bool
     first_block: int
 
@@ -61,6 +65,7 @@ class _Subtree(NamedTuple):
     """An element's blocks of text, from ``first`` up to ``end``."""
 
     name: str
+    named: bool  # as what isn't main text
     article: bool
     in_article: bool
     first: int
@@ -74,10 +79,27 @@ class Block(NamedTuple):
     subtrees: list[int]
 
 
+def _main_article(texts: list[str], elements: list[_Subtree]) -> _Subtree | None:
+    before = [0, *accumulate(map(len, texts))]
+    return max((x for x in elements if x.article), key=lambda x: (x.name == "article", before[x.end] - before[x.first]), default=None)
+
+
+def _without_named(texts: list[str], elements: list[_Subtree]) -> tuple[list[str], list[_Subtree]]:
+    """Less the elements that a name marks, unless they hold the page's main article."""
+    article, kept = _main_article(texts, elements), [True] * len(texts)
+    for x in elements:
+        if x.named and not (article and x.first <= article.first and article.end <= x.end):
+            kept[x.first:x.end] = [False] * (x.end - x.first)
+    place = [0, *accumulate(kept)]
+    moved = [x._replace(first=place[x.first], end=place[x.end]) for x in elements]
+    return [text for text, stays in zip(texts, kept) if stays], [x for x in moved if x.first < x.end]
+
+
 def _blocks(texts: list[str], elements: list[_Subtree]) -> list[Block]:
+    texts, elements = _without_named(texts, elements)
     blocks = [Block(text, []) for text in texts]
     before = [0, *accumulate(map(len, texts))]
-    article = max((x for x in elements if x.article), key=lambda x: (x.name == "article", before[x.end] - before[x.first]), default=None)
+    article = _main_article(texts, elements)
     if article and 2 * (before[article.end] - before[article.first]) < before[-1]:
         article = None  # a teaser beside the main text
     for x in elements:
@@ -106,7 +128,7 @@ def parse(source: str | None) -> list[Block]:
         element = open_elements.pop()
         if element.first_block < len(texts):
             in_article = any(x.article for x in open_elements)
-            elements.append(_Subtree(element.name, element.article, in_article, element.first_block, len(texts)))
+            elements.append(_Subtree(element.name, element.named, element.article, in_article, element.first_block, len(texts)))
 
     while match := _TOKEN.search(source, at):
         line.append(source[at:match.start()])
@@ -125,10 +147,11 @@ def parse(source: str | None) -> list[Block]:
             end_block()
             if name in ENDS_ITSELF and open_elements and open_elements[-1].name == name:
                 close()
-            names = {word for _, value in _marks(match[3]) for word in re.split(r"[\s_-]+", value.lower())}
-            in_article = any(x.article for x in open_elements)
-            dropped = name in DROPPED or bool(names & DROPPED_NAMES) or (name == "header" and not in_article)
-            open_elements.append(_Element(name, dropped, name in ("article", "main") or "main" in names, len(texts)))
+            names = {word for _, value in _marks(match[3]) for word in value.lower().split()}
+            article = name in ("article", "main") or bool(names & MAIN_NAMES)
+            named = bool(names & DROPPED_NAMES) and not article and name not in ("html", "body")
+            dropped = name in DROPPED or (name == "header" and not any(x.article for x in open_elements))
+            open_elements.append(_Element(name, dropped, named, article, len(texts)))
             if name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(source, at)
                 line.append("" if open_elements[-1].dropped else source[at:end.start() if end else None])
