@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from adlens.llm.storage import stored
 
 LEAST_PAGES = 4  # of a host that share a subtree before it counts as template
-LEAST_SHARE = 0.1  # of the host's pages, likewise
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*(?:>|\Z)|<[A-Za-z][^<]*\Z", re.S)
@@ -186,9 +185,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = read.withColumn("page_key", F.xxhash64("blocks.text"))
 
     per_page = read.select("host", "page_key", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree")).distinct()
-    sizes = read.groupBy("host").agg(F.count_distinct("page_key").alias("pages"))
-    counted = per_page.groupBy("host", "subtree").agg(F.count("*").alias("seen"))
-    template = counted.join(sizes, "host").where((F.col("seen") >= LEAST_PAGES) & (F.col("seen") >= LEAST_SHARE * F.col("pages")))
+    template = per_page.groupBy("host", "subtree").agg(F.count("*").alias("seen")).where(F.col("seen") >= LEAST_PAGES)
 
     subtrees = read.select("row_key", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
     deleted = subtrees.join(template, ["host", "subtree"]).groupBy("row_key").agg(F.collect_set("subtree").alias("deleted"))
