@@ -123,6 +123,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     scores close to 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")  # labels of other documents say nothing here
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     halves = [known.where(which).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS // 2) for which in ("toxic > 0", "toxic <= 0")]
     chosen = halves[0].union(halves[1])
