@@ -113,7 +113,7 @@ def _walk(arcs: list[list], failure: list[list], known: list[list], first: int,
     return total
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) with what the texts not held out say.
 
     n_known counts tokens seen in training; base_score uses single words alone.
