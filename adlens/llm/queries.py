@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import (
+    byte_pairs,
     decontamination,
     language_model,
     mixing,
@@ -22,6 +25,7 @@ from adlens.sources.tables import table_path
 
 SHARDS = 40
 TOXIC_FROM = 0.7
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +93,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the bytes they decode to, as counts and digests.
+
+    The vocabulary lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
