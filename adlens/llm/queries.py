@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import (
     byte_pairs,
+    centroids,
     decontamination,
     language_model,
     mixing,
@@ -19,12 +21,15 @@ from adlens.llm import (
     sharding,
     simhash,
     toxicity,
+    vectors,
 )
+from adlens.llm.storage import stored
 from adlens.sources.store import VersionedTable, new_work_dir
 from adlens.sources.tables import table_path
 
 SHARDS = 40
 TOXIC_FROM = 0.7
+CLUSTERS, CLUSTER_ROUNDS, COMPONENTS = 8, 10, 64
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -106,3 +111,20 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-component vector's cluster of 8 after 10 rounds, from starts chosen by a hash of the id."""
+    table, vector = _table(spark, folder, "embeddings"), F.col("embedding")
+    kept = table.where(vectors.is_whole(vector) & (F.size(vector) == COMPONENTS)).select(
+        "vec_id", vectors.scaled(vector, 1024).cast("array<int>").alias("vector"))
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256).asc_nulls_last()
+    first = [row["vector"] for row in kept.orderBy(order, "vector").limit(CLUSTERS).collect()]
+    found, last = centroids.cluster(kept, first, CLUSTER_ROUNDS)
+    found = stored(found, "clusters")
+    inertia = {row["cluster"]: row["inertia"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in last]
+    about = spark.createDataFrame(
+        [(k, inertia[k], sum(inertia.values()), digests[k]) for k in inertia],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
