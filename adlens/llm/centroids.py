@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.storage import stored
-from adlens.llm.vectors import as_lists, matrix
+from adlens.llm.vectors import as_lists, exact, matrix
 
 BLOCK_ROWS = 1024
 CURVE_BITS = 4  # of each component: the curve visits a grid of 16 cells each way
-EXACT = 1 << 22  # below this, distances are exact in floating point
 
 BLOCKS = "vec_ids array<long>, vectors array<int>, low array<int>, high array<int>, total array<long>"
 RESULT = "vec_id long, cluster int, distance long"
@@ -99,9 +98,7 @@ def candidates(low: np.ndarray, high: np.ndarray, centroids: np.ndarray) -> np.n
 
 def nearest(rows: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row the place of the nearest centroid, the first of equally near ones, and its squared distance."""
-    peak = max(abs(rows).max(initial=0), abs(centroids).max(initial=0))
-    kind = np.float64 if peak < EXACT else object
-    rows, centroids = rows.astype(kind), centroids.astype(kind)
+    rows, centroids = exact(rows.astype(np.int64), centroids)
     apart = (rows * rows).sum(axis=1)[:, None] - 2 * (rows @ centroids.T) + (centroids * centroids).sum(axis=1)
     best = apart.argmin(axis=1)
     return best, apart[np.arange(len(rows)), best].astype(np.int64)

@@ -12,6 +12,7 @@ from adlens.llm import (
     byte_pairs,
     centroids,
     decontamination,
+    hard_negatives,
     language_model,
     mixing,
     page_text,
@@ -128,3 +129,15 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
         [(k, inertia[k], sum(inertia.values()), digests[k]) for k in inertia],
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, among all vectors.
+
+    Labels count as one higher where the id is divisible by 7 (9 as 0), which
+    puts some rows beside others that they resemble under another label.
+    """
+    table, vector = _table(spark, folder, "embeddings"), F.col("embedding")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table.where(vectors.is_whole(vector)).select("vec_id", label.alias("label"), vectors.scaled(vector, 256).alias("vector"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)

@@ -32,3 +32,13 @@ def as_lists(rows: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     n, width = rows.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pa.array(rows.ravel()))
+
+
+def exact(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The matrices in a type whose products, sums and squared distances of rows are exact.
+
+    Floating point is fastest and suffices unless values are very large.
+    """
+    peak = max(int(abs(rows).max(initial=0)) for rows in matrices)
+    kind = np.float64 if 4 * matrices[0].shape[-1] * peak ** 2 < 1 << 53 else object
+    return [rows.astype(kind) for rows in matrices]

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from adlens.llm import centroids, queries
+from adlens.llm import centroids, hard_negatives, queries
 
 NAN, INFINITE = float("nan"), float("inf")
 # "cluster", "distance" and "place" clash with names that the operations use.
@@ -83,3 +84,54 @@ def test_clusters(spark, folder):
 def test_no_vectors(spark, tmp_path):
     spark.createDataFrame([(1, None, 1, "", 1, b"")], COLUMNS).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.vector_clusters(spark, str(tmp_path)).isEmpty()
+
+
+def test_hard_negatives(spark, folder):
+    rows = {}
+    for i, v, label, *_ in _vectors():
+        if whole(v) and label is not None:
+            rows[i] = (np.floor(np.array(v, np.float32).astype(float) * 256).astype(int), (label + 1) % 10 if i % 7 == 0 else label)
+    expected = set()
+    for a, (vector, label) in rows.items():
+        if a % 100 == 0:
+            score = {i: int(sum(x * y for x, y in zip(vector.tolist(), v.tolist()))) for i, (v, _) in rows.items()}
+            order = sorted(rows, key=lambda i: (-score[i], i))
+            for p in [i for i in order if i != a and rows[i][1] == label][:5]:
+                near = [i for i in order if rows[i][1] != label and 80 * score[p] <= 100 * score[i] <= 100 * score[p]][:5]
+                expected |= {(a, p, rank, i, score[p], score[i]) for rank, i in enumerate(near, 1)}
+    found = [tuple(r) for r in queries.hard_negative_rows(spark, folder).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_search_stops_early_and_finds_all_ties():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(-20, 20, (3000, 4)).astype(float)
+    ids = rng.permutation(3000)
+    lists, anchor = hard_negatives.SortedLists(ids, rows), np.array([5.0, -3.0, 0.0, 1.0])
+    scores = rows @ anchor
+    scanned = []
+    scan = lists.scan
+    lists.scan = lambda anchor: (scanned.append(len(step[0])) or step for step in scan(anchor))
+    windows = [(-np.inf, np.inf), (20, 60), (10_000, 20_000)]
+    for (low, high), near in zip(windows, lists.search(anchor, windows, 5, lambda new: new % 2 == 0)):
+        order = sorted((-s, i) for place, (s, i) in enumerate(zip(scores, ids)) if place % 2 == 0 and low <= s <= high)[:5]
+        assert [(-s, i) for s, i in zip(*near)] == order
+    lists.search(anchor, [(-np.inf, np.inf)], 5, lambda new: new >= 0)
+    assert 0 < scanned[-1] and sum(scanned[-3:]) < 3000
+
+
+def test_tiles_do_not_change_hard_negatives(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.integers(-9, 9, 3 + i % 3).tolist(), int(rng.integers(3))) for i in range(300)]
+    table = spark.createDataFrame(rows + rows[:20] + [(None, [1], 1)], "vec_id long, vector array<long>, label int")
+    found = []
+    for size in (1 << 16, 25):
+        monkeypatch.setattr(hard_negatives, "TILE_ROWS", size)
+        monkeypatch.setattr(hard_negatives, "TILE_ANCHORS", size)
+        found.append(sorted(hard_negatives.mine(table, F.col("vec_id") % 5 == 0).collect()))
+    assert found[0] == found[1] and found[0]
+
+
+def test_no_rows_for_hard_negatives(spark):
+    nothing = spark.createDataFrame([], "vec_id long, vector array<long>, label int")
+    assert hard_negatives.mine(nothing, F.col("vec_id") > 0).isEmpty()
