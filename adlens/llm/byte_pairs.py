@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -34,7 +36,8 @@ NONE = (1 << 31) - 1  # no token: fills rows, and is the rank of two tokens that
 LONGEST = 256  # bytes of a matrix row; longer pieces take a queue, whose work doesn't grow with the square
 CELLS = 1 << 20  # of one matrix
 PORTION = 1 << 20  # characters encoded together
-REMEMBERED = 1 << 19  # pieces: some 100 MB
+REMEMBERED = 1 << 18  # pieces: some 50 MB
+BATCH_BYTES = 1 << 22  # of text or ids in a task at a time, or one longer row
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -217,7 +220,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
         self.known = Ragged(np.zeros(0, np.int32), np.zeros(0, np.int64))
 
     def encode(self, texts: list[str]) -> Ragged:
@@ -228,7 +231,7 @@ class Encoder:
                 self._forget()
             number, before = self.number, len(self.number)
             cut = [self.split.findall(section) for section in held]
-            which = np.array([number.setdefault(piece, len(number)) for pieces in cut for piece in pieces], np.int64)
+            which = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64)
             new = encode_pieces([piece.encode() for piece in islice(number, before, None)], self.ranks, self.table)
             self.known = Ragged(*(np.concatenate(both) for both in zip(self.known, new)))
             values.append(self.known.take(which))
@@ -241,6 +244,14 @@ def _offsets(lengths: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
 
 
+def _slices(batches: Iterator[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Rows in parts of about ``BATCH_BYTES``."""
+    for batch in batches:
+        upto = np.cumsum(sizes(batch).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def encode(docs: DataFrame, vocabulary: str, pattern: str = PATTERN) -> DataFrame:
     """(doc_id, ids array<int>) of every row of ``docs`` (doc_id, text), by the vocabulary file at that path.
 
@@ -254,10 +265,10 @@ def encode(docs: DataFrame, vocabulary: str, pattern: str = PATTERN) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, pairs, joined = shared.value
         encoder = Encoder(pattern, ranks, PairTable(pairs, joined))
-        for batch in batches:
-            found = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+        for part in _slices(batches, lambda batch: pc.binary_length(batch["text"])):
+            found = encoder.encode([text or "" for text in part["text"].to_pylist()])
             ids = pa.ListArray.from_arrays(_offsets(found.lengths), pa.array(found.values, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -267,12 +278,23 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     A null list gives null; an id that the vocabulary lacks ends the job.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(vocabulary).items()})
+    tokens = {rank: token for token, rank in read_ranks(vocabulary).items()}
+    sizes = np.array([len(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)])
+    joined = b"".join(tokens[rank] for rank in sorted(tokens))
+    shared = encoded.sparkSession.sparkContext.broadcast((joined, sizes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
-        for batch in batches:
-            decoded = [None if ids is None else b"".join(map(token, ids)) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        joined, sizes = shared.value
+        known = Ragged(np.frombuffer(joined, np.uint8), sizes)
+        for part in _slices(batches, lambda batch: pc.multiply(pc.list_value_length(batch["ids"]), 4)):
+            ids = part["ids"].flatten().to_numpy()
+            if len(ids) and not (ids.min() >= 0 and ids.max() < len(sizes) and sizes[ids].all()):
+                raise ValueError("the vocabulary lacks some of the ids")
+            data = b"".join(known.take(ids[a:a + PORTION]).tobytes() for a in range(0, len(ids), PORTION))
+            lengths = part["ids"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.append(0, np.cumsum(sizes[ids]))[np.append(0, np.cumsum(lengths))].astype(np.int32)
+            decoded = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            decoded = pc.if_else(part["ids"].is_valid(), decoded, None)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

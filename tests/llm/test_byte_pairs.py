@@ -5,6 +5,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
 from adlens.llm import byte_pairs
 
@@ -46,6 +47,15 @@ def test_a_join_may_outrank_the_one_before(spark):
     assert found.values.tolist() == [i for piece in pieces for i in library.encode_ordinary(piece.decode())]
 
 
+def test_null_ids_and_unknown_ids(spark, vocabulary):
+    encoded = spark.createDataFrame([(1, None), (2, []), (3, [300, 301])], "doc_id long, ids array<int>")
+    token = {rank: token for token, rank in byte_pairs.read_ranks(vocabulary).items()}
+    found = {r.doc_id: r.decoded for r in byte_pairs.decode(encoded, vocabulary).collect()}
+    assert found == {1: None, 2: b"", 3: token[300] + token[301]}
+    with pytest.raises(PythonException, match="lacks some of the ids"):
+        byte_pairs.decode(spark.createDataFrame([(1, [10**6])], "doc_id long, ids array<int>"), vocabulary).collect()
+
+
 def test_no_rows(spark, vocabulary):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.decode(byte_pairs.encode(nothing, vocabulary), vocabulary).isEmpty()
