@@ -6,75 +6,69 @@ zero counts included: errors for not-null, primary and foreign keys; warnings
 for the campaign-day grain, the rating range and the label vocabularies.
 Nothing is repaired or dropped.
 
-Each table's not-null and range counts come from one aggregation pass; key
-checks group by the key once; reference checks are anti joins against the
-parent's distinct keys.
+A table is read once: its rows are grouped by its key, with the counts of every
+other rule carried along. A reference then looks up each key of the child once
+in the parent's keys, so a key that holds a large share of the rows costs no more
+than others.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, SENTIMENTS, TOPICS
+from adlens.sources.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, SCHEMAS, SENTIMENTS, TOPICS
 
 ERROR = "error"
 WARNING = "warning"
 
-_OUT = "table_name string, rule string, column_name string, severity string, violations bigint"
-
-
-def _counts_row(df: DataFrame, table: str, checks: list[tuple[str, str, str, Column]]) -> DataFrame:
-    """One pass over ``df`` counting rows that match each (rule, column, severity, predicate)."""
-    agg = df.agg(*[F.count_if(pred).alias(f"c{i}") for i, (_, _, _, pred) in enumerate(checks)])
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(table).alias("table_name"),
-                    F.lit(rule).alias("rule"),
-                    F.lit(column).alias("column_name"),
-                    F.lit(severity).alias("severity"),
-                    F.col(f"c{i}").alias("violations"),
-                )
-                for i, (rule, column, severity, _) in enumerate(checks)
-            ]
-        )
-    )
-    return agg.select(stacked.alias("r")).select("r.*")
-
-
-def _beyond_first(df: DataFrame, keys: list[str], table: str, rule: str, severity: str) -> DataFrame:
-    """Rows beyond the first for each non-null key value, as one count."""
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    per_key = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(",".join(keys)).alias("column_name"),
-        F.lit(severity).alias("severity"),
-        "violations",
-    )
+# Columns that should tell a table's rows apart, and the rule that says so.
+ROW_KEYS = {name: ([key], "primary_key", ERROR) for name, key in PRIMARY_KEYS.items()}
+ROW_KEYS["daily_performance"] = (["campaign_id", "date"], "unique_grain", WARNING)
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, table: str) -> DataFrame:
-    """Child rows whose non-null key has no parent.
+def _row_checks(name: str) -> list[tuple[str, str, str, Column]]:
+    """(rule, column, severity, what a violating row looks like) for the rules that concern single rows."""
+    checks = [("not_null", f.name, ERROR, F.col(f.name).isNull()) for f in SCHEMAS[name].fields]
+    if name == "reviews":
+        checks.append(("rating_range", "rating", WARNING, ~F.col("rating").between(1, 5)))
+    if name == "review_labels":
+        checks.append(("sentiment_vocabulary", "sentiment", WARNING, ~F.col("sentiment").isin(*SENTIMENTS)))
+        checks.append(("topic_vocabulary", "topic", WARNING, ~F.col("topic").isin(*TOPICS)))
+    return checks
 
-    Child rows are counted per key before the anti join, so a key holding a
-    large share of the rows reaches the join as one row.
-    """
-    keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_key.join(keys, column, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"),
-        F.lit("foreign_key").alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.lit(ERROR).alias("severity"),
-        "violations",
-    )
+
+def _totals(*names: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in names]
+
+
+def _violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """One row per rule of the table ``name``."""
+    key, key_rule, key_severity = ROW_KEYS[name]
+    rules = _row_checks(name)
+    counts = [f"c{i}" for i in range(len(rules))]
+    rows = tables[name].groupBy(*key).agg(F.count("*").alias("rows"), *[F.count_if(rule[3]).alias(c) for c, rule in zip(counts, rules)])
+    keyed = F.forall(F.array(*[F.col(k).isNull() for k in key]), lambda missing: ~missing)
+    rows = rows.withColumn("repeats", F.when(keyed, F.col("rows") - 1))
+    rules.append((key_rule, ",".join(key), key_severity, None))
+    counts.append("repeats")
+    for (child, column), (parent, parent_key) in FOREIGN_KEYS.items():
+        if child == name and parent in tables:
+            known = tables[parent].select(F.col(parent_key).alias(column)).distinct().withColumn("known", F.lit(1))
+            if key != [column]:
+                rows = rows.groupBy(column).agg(*_totals("rows", *counts))
+            rows = rows.join(known, column, "left")
+            rows = rows.withColumn("orphans", F.when(F.col(column).isNotNull() & F.col("known").isNull(), F.col("rows")))
+            rules.append(("foreign_key", column, ERROR, None))
+            counts.append("orphans")
+    each = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                 F.lit(severity).alias("severity"), F.col(count).alias("violations"))
+        for count, (rule, column, severity, _) in zip(counts, rules)
+    ]
+    return rows.agg(*_totals(*counts)).select(F.inline(F.array(*each)))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -82,32 +76,8 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     Rules that involve a table not given (such as a reference to it) are skipped.
     """
-    parts: list[DataFrame] = []
-    for name in ("campaigns", "daily_performance", "reviews", "review_labels"):
-        if name not in tables:
-            continue
-        df = tables[name]
-        checks = [("not_null", f.name, ERROR, F.col(f.name).isNull()) for f in SCHEMAS[name].fields]
-        if name == "reviews":
-            r = F.col("rating")
-            checks.append(("rating_range", "rating", WARNING, r.isNotNull() & ((r < 1) | (r > 5))))
-        if name == "review_labels":
-            checks.append(("sentiment_vocabulary", "sentiment", WARNING, ~F.col("sentiment").isin(*SENTIMENTS)))
-            checks.append(("topic_vocabulary", "topic", WARNING, ~F.col("topic").isin(*TOPICS)))
-        parts.append(_counts_row(df, name, checks))
-        if name in PRIMARY_KEYS:
-            parts.append(_beyond_first(df, [PRIMARY_KEYS[name]], name, "primary_key", ERROR))
-    if "daily_performance" in tables:
-        parts.append(
-            _beyond_first(tables["daily_performance"], ["campaign_id", "date"], "daily_performance", "unique_grain", WARNING)
-        )
-    for (child, column), (parent, parent_key) in FOREIGN_KEYS.items():
-        if child in tables and parent in tables:
-            parts.append(_orphans(tables[child], column, tables[parent], parent_key, child))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name", "rule", "column_name")
+    parts = [_violations(tables, name) for name in MODEL_TABLES if name in tables]
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name", "rule", "column_name")
 
 
 # Reference SQL for the audit.
