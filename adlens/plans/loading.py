@@ -28,7 +28,6 @@ from adlens.sources.store import read_stored as read_stored_rows
 from adlens.sources.tables import Tables, conform, read_table
 
 APPEND_ONLY = ("daily_performance",)
-BATCHED = ("daily_performance", "review_labels")  # tables that later jobs append to
 
 
 @dataclass
@@ -38,40 +37,50 @@ class Loaded:
     rows: int
 
 
-def store_table(spark: SparkSession, warehouse: str, name: str, df: DataFrame, whole: bool = False) -> int:
-    """Store ``df`` as table ``name``: appended for facts unless it is the ``whole`` table, else replaced atomically."""
-    path = f"{warehouse.rstrip('/')}/{name}"
-    if name in BATCHED and (whole or name not in APPEND_ONLY):
-        builder = BatchTable(spark, path, SCHEMAS[name]).begin_generation()
-        rows = builder.append(df)
-        builder.commit()
-        return rows
-    if name in APPEND_ONLY:
-        return BatchTable(spark, path, SCHEMAS[name]).append(df)[1]
-    return VersionedTable(spark, path).replace(df)
+def store_table(
+    spark: SparkSession, warehouse: str, name: str, df: DataFrame, whole: bool = False, delivery: str | None = None
+) -> int:
+    """Store ``df`` as table ``name``: appended for facts unless it is the ``whole`` table, else replaced atomically.
+
+    A ``delivery`` whose rows are in the table already is not stored again.
+    """
+    table = BatchTable(spark, f"{warehouse.rstrip('/')}/{name}", SCHEMAS[name])
+    if name in APPEND_ONLY and not whole:
+        return table.append(df, delivery)[1]
+    if delivery is not None and table.has_batch(delivery):
+        return 0
+    builder = table.begin_generation()
+    rows = builder.append(df, delivery)
+    builder.commit()
+    return rows
 
 
 def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return read_table(spark, warehouse, name)
 
 
-def load_table(spark: SparkSession, csv_path: str, name: str, warehouse: str, multi_line: bool = True) -> Loaded:
+def load_table(
+    spark: SparkSession, csv_path: str, name: str, warehouse: str, multi_line: bool = True, delivery: str | None = None
+) -> Loaded:
     """Load a headed CSV delivery of table ``name`` into ``warehouse``.
 
     The audit covers the delivery, with references to campaigns checked once
-    campaigns are stored, and is kept beside the table as ``_audit_<name>``.
+    campaigns are stored, and is kept beside the table as ``_audit_<name>``. It
+    is written before the table, so a stored ``delivery`` has been audited; one
+    that is stored already is neither read nor stored again.
     """
+    kept = VersionedTable(spark, f"{warehouse.rstrip('/')}/_audit_{name}")
+    if delivery is not None and BatchTable(spark, f"{warehouse.rstrip('/')}/{name}", SCHEMAS[name]).has_batch(delivery):
+        return Loaded(read_stored(spark, warehouse, name), kept.read(), 0)
     typed = read_csv(spark, csv_path, SCHEMAS[name], multi_line)
-    rows = store_table(spark, warehouse, name, typed)
-    table = read_stored(spark, warehouse, name)
     frames = {name: typed}
     if name == "daily_performance":
         campaigns = read_stored_rows(spark, f"{warehouse.rstrip('/')}/campaigns", SCHEMAS["campaigns"])
         if campaigns is not None:
             frames["campaigns"] = campaigns
-    audit = check_constraints(frames).where(F.col("table_name") == name)
-    VersionedTable(spark, f"{warehouse.rstrip('/')}/_audit_{name}").replace(audit)
-    return Loaded(table, audit, rows)
+    kept.replace(check_constraints(frames).where(F.col("table_name") == name))
+    rows = store_table(spark, warehouse, name, typed, delivery=delivery)
+    return Loaded(read_stored(spark, warehouse, name), kept.read(), rows)
 
 
 def create_tables(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str) -> DataFrame:

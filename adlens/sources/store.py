@@ -20,6 +20,7 @@ cluster must name a shared file system.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -81,6 +82,16 @@ class Fs:
             raise error
         return True
 
+    def fingerprint(self, path: str) -> str:
+        """Digest of the names, sizes and times of the files at ``path``: it changes when they are replaced."""
+        fs, p = self._resolve(path)
+        top, files, found = fs.getFileStatus(p), fs.listFiles(p, True), []
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().toString().removeprefix(top.getPath().toString())
+            found.append((name or status.getPath().getName(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:32]
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._resolve(path)
         if not fs.exists(p):
