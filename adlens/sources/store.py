@@ -24,6 +24,7 @@ import hashlib
 import uuid
 
 from py4j.protocol import Py4JJavaError
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -136,13 +137,19 @@ class VersionedTable:
 
     def replace(self, df: DataFrame) -> int:
         """Store ``df`` as the new current version; returns the rows stored."""
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        staging = self._staging()
         rows = write_counted(df, staging)
+        self._publish(staging)
+        return rows
+
+    def _staging(self) -> str:
+        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+
+    def _publish(self, staging: str) -> None:
         self.fs.mkdirs(self.path)
         version = (self.current_version() or 0) + 1
         while not self.fs.publish(staging, f"{self.path}/v={version}"):
             version += 1  # another writer took this one
-        return rows
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -151,6 +158,20 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
 
+class ModelStore(VersionedTable):
+    """A trained pipeline kept for later runs and replaced atomically."""
+
+    def replace(self, model: PipelineModel) -> None:
+        staging = self._staging()
+        model.save(staging)
+        self._publish(staging)
+
+    def read(self) -> PipelineModel | None:
+        """The current model; None if there is none yet."""
+        version = self.current_version()
+        return None if version is None else PipelineModel.load(f"{self.path}/v={version}")
+
+
 class BatchTable:
     """An append-only table: committed batches inside an atomically swapped generation."""
 
