@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from adlens.functions.labels import is_storable, with_parsed_reply
 from adlens.models.chat import ChatModel
 from adlens.models.stub import KeywordModel
+from adlens.operators import label_accuracy as accuracy
 from adlens.operators import labelling as ops
 from adlens.operators.reviews import once_per_review
 from adlens.sources.store import LabelStore, new_work_dir, write_counted
@@ -243,3 +244,8 @@ def classify_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.reply_status_summary(Tables(spark, root).model_replies)
+
+
+def label_accuracy_by_source(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accuracy.label_accuracy_by_source(t.reviews, t.labels, t.model_replies)

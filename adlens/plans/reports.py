@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import approx, calendar, decisions, facts_quality, labelling, performance, reviews
+from adlens.operators import approx, calendar, decisions, facts_quality, forecasts, labelling, performance, reviews
 from adlens.sources.tables import Tables
 
 
@@ -252,3 +252,13 @@ def label_drift_by_model(spark: SparkSession, root: str) -> DataFrame:
 def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reviews.complaint_terms(t.labels, t.reviews)
+
+
+def roas_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasts.roas_level_shifts(t.perf, t.campaigns)
+
+
+def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecasts.budget_reallocation(t.perf, t.campaigns)
