@@ -24,13 +24,15 @@ from adlens.llm.storage import stored
 
 LEAST_PAGES = 4  # of a host that share a subtree before it counts as template
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*(?:>|\Z)|<[A-Za-z][^<]*\Z", re.S)
+DEEPEST = 256  # open elements; what is nested deeper counts as part of the one around it
+
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)|<[!?/][^>]*(?:>|\Z)", re.S)
+_ATTRIBUTES = re.compile(r"""((?:"[^"]*"|'[^']*'|[^>"'])*+)>""")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 #: Elements that hold no main text.
 DROPPED = frozenset((
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu").split())
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu").split())
 #: Their content is plain characters up to the end tag.
 RAW = frozenset("script style textarea title".split())
 #: Whole names in a class, id or role that mark what isn't main text.
@@ -46,8 +48,18 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements within a line of text; all others begin and end a block.
 INLINE = frozenset((
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img").split())
-#: An open one of these ends where the next begins.
-ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
+#: Elements whose end tag may be missing: each ends where one of these begins, unless a new list or table has begun since.
+ENDED_BY = {
+    "p": frozenset((
+        "address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
+        "ol p pre section table ul").split()),
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"}, "tr": {"tr", "tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"},
+}
+ENDERS = frozenset().union(*ENDED_BY.values())
+AROUND = frozenset("table ul ol dl".split())
+#: Elements of a page's head; any other one ends it.
+OF_HEAD = frozenset("head title meta link base script style noscript template".split())
 #: Elements that can be template within an article.
 CONTAINERS = frozenset("article main section div center ul ol dl table details fieldset figure".split())
 
@@ -84,11 +96,18 @@ def _main_article(texts: list[str], elements: list[_Subtree]) -> _Subtree | None
 
 
 def _without_named(texts: list[str], elements: list[_Subtree]) -> tuple[list[str], list[_Subtree]]:
-    """Less the elements that a name marks, unless they hold the page's main article."""
+    """Less the elements that a name marks, unless they hold the page's main article or all there is.
+
+    Some sites put whole pages into a form, so one with half of the text stays too.
+    """
     article, kept = _main_article(texts, elements), [True] * len(texts)
+    before = [0, *accumulate(map(len, texts))]
     for x in elements:
-        if x.named and not (article and x.first <= article.first and article.end <= x.end):
+        holds_page = x.name == "form" and 2 * (before[x.end] - before[x.first]) > before[-1] and not article
+        if x.named and not holds_page and not (article and x.first <= article.first and article.end <= x.end):
             kept[x.first:x.end] = [False] * (x.end - x.first)
+    if not any(kept):
+        return texts, elements
     place = [0, *accumulate(kept)]
     moved = [x._replace(first=place[x.first], end=place[x.end]) for x in elements]
     return [text for text, stays in zip(texts, kept) if stays], [x for x in moved if x.first < x.end]
@@ -129,9 +148,26 @@ def parse(source: str | None) -> list[Block]:
             in_article = any(x.article for x in open_elements)
             elements.append(_Subtree(element.name, element.named, element.article, in_article, element.first_block, len(texts)))
 
-    while match := _TOKEN.search(source, at):
+    def end_unclosed(name: str) -> None:
+        """End the outermost element since the last list or table that ``name`` ends, with all it holds."""
+        last = None
+        for place in range(len(open_elements) - 1, -1, -1):
+            if open_elements[place].name in AROUND:
+                break
+            if name in ENDED_BY.get(open_elements[place].name, ()):
+                last = place
+        while last is not None and len(open_elements) > last:
+            close()
+
+    quotes_close = True
+    while match := _MARKUP.search(source, at):
         line.append(source[at:match.start()])
-        at = match.end()
+        at, attributes = match.end(), ""
+        if match[2]:
+            rest = _ATTRIBUTES.match(source, at) if quotes_close else None
+            quotes_close = rest is not None  # a quote that never closes leaves the later ones without meaning
+            end = rest.end() - 1 if rest else source.find(">", at)
+            attributes, at = (source[at:end], end + 1) if end >= 0 else ("", len(source))
         ends, name = match[1], (match[2] or "").lower()
         if not name or name in INLINE:
             continue
@@ -144,11 +180,17 @@ def parse(source: str | None) -> list[Block]:
                 close()
         else:
             end_block()
-            if name in ENDS_ITSELF and open_elements and open_elements[-1].name == name:
+            if name not in OF_HEAD and any(x.name == "head" for x in open_elements[:3]):
+                while open_elements[-1].name != "head":
+                    close()
                 close()
-            names = {word for _, value in _marks(match[3]) for word in value.lower().split()}
+            if name in ENDERS:
+                end_unclosed(name)
+            if len(open_elements) >= DEEPEST and name not in RAW:
+                continue
+            names = {word for _, value in _marks(attributes) for word in value.lower().split()}
             article = name in ("article", "main") or bool(names & MAIN_NAMES)
-            named = bool(names & DROPPED_NAMES) and not article and name not in ("html", "body")
+            named = name == "form" or (bool(names & DROPPED_NAMES) and not article and name not in ("html", "body"))
             dropped = name in DROPPED or (name == "header" and not any(x.article for x in open_elements))
             open_elements.append(_Element(name, dropped, named, article, len(texts)))
             if name in RAW:
