@@ -4,7 +4,8 @@ Spaced seeds find the places to look at: under a fixed mask only some of the
 words in a span count, so a substituted word under a gap doesn't hide a match.
 Seeds of documents and benchmark are joined by hash, and the words around every
 hit are compared: a leak is a stretch of ``WINDOW`` words (or the whole item, if
-it is shorter) of which at least ``share`` are equal, place by place.
+it is shorter) of which at least ``share`` are equal, place by place. Items of
+fewer than ``EXACT_BELOW`` words must be equal throughout.
 
 Most seeds of a corpus occur in no benchmark. A bitmap of fixed size drops
 nearly all of them where they are read; the join decides about the rest.
@@ -22,11 +23,12 @@ from pyspark.sql.types import IntegerType
 
 from adlens.llm.words import Words, cut, mix, portions
 
-# Words that count in a span. Together they hit every 13-word stretch with up to two substitutions.
-SEEDS = ("11111", "110111")
+# Words that count in a span. Together they hit every stretch and every shorter item, wherever the accepted substitutions are.
+SEEDS = ("11111", "110111", "11010011")
 WINDOW = 13
 REACH = WINDOW - 1 + max(map(len, SEEDS))  # words after the seed's first one that a stretch can hold
-LEAST_WORDS = 8  # shorter items are everyday phrases
+EXACT_BELOW = 8
+LEAST_WORDS = 5  # shorter items, such as "yes" or "in the morning", stand in any number of clean documents
 BITS = 24
 
 HITS = "row long, seed long, around array<int>"
@@ -79,15 +81,16 @@ def _scan(known: np.ndarray | None = None, least_words: int = 0):
 
 
 @F.pandas_udf(IntegerType())
-def _equal_words(ours: pd.Series, theirs: pd.Series) -> pd.Series:
-    """Most equal words in any stretch of full length; a shorter item counts its missing words as equal."""
+def _equal_words(ours: pd.Series, theirs: pd.Series, share: pd.Series) -> pd.Series:
+    """Most equal words in any stretch, a shorter item's missing words included; null if they are too few for a leak."""
     if not len(ours):
-        return pd.Series([], dtype="int32")
+        return pd.Series([], dtype="Int32")
     a, b = np.stack(ours.to_list()), np.stack(theirs.to_list())
-    item = (b != 0).sum(axis=1)
+    item = np.minimum((b != 0).sum(axis=1), WINDOW)
     sums = np.cumsum(np.pad((a == b) & (b != 0), ((0, 0), (1, 0))), axis=1)
     best = (sums[:, WINDOW:] - sums[:, :-WINDOW]).max(axis=1)
-    return pd.Series(best + np.maximum(0, WINDOW - item), dtype="int32")
+    enough = best >= np.where(item < EXACT_BELOW, item, np.ceil(share.iloc[0] * item))
+    return pd.Series(best + WINDOW - item, dtype="Int32").where(enough)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
@@ -110,8 +113,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFra
     rows = keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "text")
     hits = rows.mapInPandas(_scan(np.packbits(known)), HITS)
     theirs = passages.select("seed", F.col("row").alias("item"), F.col("around").alias("passage"))
-    equal = hits.join(theirs, "seed").select("row", "item", _equal_words("around", "passage").alias("equal_words"))
-    found = equal.where(F.col("equal_words") >= int(np.ceil(share * WINDOW))).groupBy("row", "item").agg(F.max("equal_words").alias("equal_words"))
+    equal = hits.join(theirs, "seed").select("row", "item", _equal_words("around", "passage", F.lit(share)).alias("equal_words"))
+    found = equal.where("equal_words IS NOT NULL").groupBy("row", "item").agg(F.max("equal_words").alias("equal_words"))
     named = found.join(numbered.select(F.col("row").alias("item"), "item_id"), "item")
     ids = keyed.select("doc_id", "text_key", F.xxhash64("doc_id", "text_key").alias("row"))
     return ids.join(named, "row").select("doc_id", "text_key", "item_id", "equal_words").distinct()
