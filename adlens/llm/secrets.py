@@ -69,9 +69,12 @@ def _linked(found: DataFrame) -> DataFrame:
     def has(kind: str) -> Column:
         return F.max((F.col("part.kind") == KINDS.index(kind)).cast("int")).over(near)
 
-    near_kinds = has("identifier") + has("opaque") + has("access")
-    together = parts.select("row_key", "part", near_kinds.alias("near_kinds")).where(
-        (F.col("near_kinds") >= 2) & (F.col("part.kind") != KINDS.index("access")))
+    kind = F.col("part.kind")
+    paired = (has("identifier") + has("opaque") + has("access") >= 2) & (kind != KINDS.index("endpoint"))
+    linked = parts.select("row_key", "part", paired.alias("paired"))
+    # An address belongs to a pair beside it; alone it is no secret.
+    together = linked.select("row_key", "part", F.max("paired").over(near).alias("near_pair"), "paired").where(
+        F.when(kind == KINDS.index("endpoint"), F.col("near_pair")).otherwise(F.col("paired")) & (kind != KINDS.index("access")))
     return together.groupBy("row_key").agg(F.collect_list("part").alias("linked"))
 
 
