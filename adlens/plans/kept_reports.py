@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from adlens.functions.metrics import MONEY_SUM, money_sum, month_start, ratio, round_whole
+from adlens.operators.facts_quality import utc_date
 from adlens.sources.store import BatchTable, VersionedTable, new_work_dir
 from adlens.sources.tables import Tables
 
@@ -34,7 +35,7 @@ SUMS = StructType([
 
 def delivery_sums(perf: DataFrame) -> DataFrame:
     """Facts summed per delivery, month and campaign."""
-    delivered_on = F.to_date("exported_at").alias("delivered_on")
+    delivered_on = utc_date("exported_at").alias("delivered_on")
     return perf.groupBy(delivered_on, month_start("date").alias("month"), "campaign_id").agg(
         F.count("*").alias("fact_rows"), money_sum("spend").alias("spend"), money_sum("revenue").alias("revenue"))
 
@@ -97,7 +98,7 @@ class KeptReports:
         brings the reports up to date.
         """
         counted = self.sums.read().select(F.col("delivered_on").alias("counted")).distinct()
-        new = perf.join(counted, F.to_date("exported_at").eqNullSafe(F.col("counted")), "left_anti")
+        new = perf.join(counted, utc_date("exported_at").eqNullSafe(F.col("counted")), "left_anti")
         added = self.sums.append(delivery_sums(new))[1]
         histories = {
             "monthly_trend": ("month", monthly_history(self.sums.read())),
