@@ -24,11 +24,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.lookup import Lookup, look_up
+from adlens.llm.lookup import Lookup, key_bits, look_up, text_bytes
 from adlens.llm.words import Words, cut, sequences
 
 END = np.uint64(0x5DEECE66D)  # stands for the end of a text
-ONE = np.uint64(1)
+STRETCH = 1 << 16  # tokens of a text that the walk holds as Python numbers at a time
 
 SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -56,18 +56,22 @@ def _tokens(texts: pd.Series) -> Words:
     return Words(keys, text, words.n_texts)
 
 
-def _sequence_keys(tokens: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(last token, key) of every n-gram, for each length up to ``order``.
+def _single(bits: int) -> np.uint64:
+    """The lowest of a key's ``bits``: it tells single words from longer n-grams."""
+    return np.uint64(1 << (64 - bits))
 
-    The lowest bit of a key tells single words from longer n-grams.
-    """
+
+def _sequence_keys(tokens: Words, order: int, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(last token, key of so many bits) of every n-gram, for each length up to ``order``."""
+    single = _single(bits)
+    rest = ~(single | (single - np.uint64(1)))
     found = [sequences(tokens, n) for n in range(1, order + 1)]
-    return [(at + n, keys | ONE if n == 0 else keys & ~ONE) for n, (at, keys) in enumerate(found)]
+    return [(at + n, keys & rest | (np.uint64(0) if n else single)) for n, (at, keys) in enumerate(found)]
 
 
-def _grams(tokens: Words, order: int) -> np.ndarray:
+def _grams(tokens: Words, order: int, bits: int) -> np.ndarray:
     """For each length and token the place of the n-gram that ends there among the distinct keys, or -1."""
-    found = _sequence_keys(tokens, order)
+    found = _sequence_keys(tokens, order, bits)
     which = np.unique(np.concatenate([keys for _, keys in found]), return_inverse=True)[1]
     grams = np.full((order, len(tokens.keys)), -1)
     for n, part in enumerate(np.split(which, np.cumsum([len(at) for at, _ in found])[:-1])):
@@ -75,13 +79,6 @@ def _grams(tokens: Words, order: int) -> np.ndarray:
     return grams
 
 
-def _merge(distinct: np.ndarray, which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    totals = np.bincount(which, counts, len(distinct)).astype(np.int64)
-    words = totals[(distinct & ONE) == ONE]
-    answers = totals.astype(np.min_scalar_type(int(totals.max(initial=0))))[which]
-    return answers, np.array([words.sum(), np.count_nonzero(words)])
-
-
 def _weights(grams: np.ndarray, totals: np.ndarray, floor: float) -> np.ndarray:
     """Smoothed probability of the last word of each n-gram given the words before it."""
     chance = np.zeros(len(totals))
@@ -96,20 +93,29 @@ def _weights(grams: np.ndarray, totals: np.ndarray, floor: float) -> np.ndarray:
     return chance
 
 
-def _walk(arcs: list[list], failure: list[list], known: list[list], first: int, end: int) -> float:
-    """Log10 probability of the tokens ``first`` to ``end``: one pass that carries the state.
+def _walk(arcs: list[list], failure: list[list], known: list[list], length: int) -> tuple[float, int]:
+    """Log10 probability of some tokens after a state of ``length`` words, and the length of the last state.
 
-    The state is the context of ``length`` words before token t. For each such
-    length and token: ``known`` says whether the state has an arc for the token,
-    ``arcs`` what the arc weighs, ``failure`` what the failure arc weighs.
+    For each such length and token: ``known`` says whether the state has an arc
+    for the token, ``arcs`` what the arc weighs, ``failure`` what the failure arc weighs.
     """
-    total, length, longest = 0.0, 0, len(arcs) - 1
-    for t in range(first, end):
+    total, longest = 0.0, len(arcs) - 1
+    for t in range(len(arcs[0])):
         while length and not known[length][t]:
             total += failure[length][t]
             length -= 1
         total += arcs[length][t]
         length = min(length + 1, longest) if known[length][t] else 0
+    return total, length
+
+
+def _score(automaton: tuple[np.ndarray, np.ndarray, np.ndarray], first: int, end: int) -> float:
+    """Log10 probability of the text of tokens ``first`` to ``end``: one pass that carries the state."""
+    total, length = 0.0, 0
+    for at in range(first, end, STRETCH):
+        part = slice(at, min(end, at + STRETCH))
+        added, length = _walk(*(weights[:, part].tolist() for weights in automaton), length)
+        total += added
     return total
 
 
@@ -121,26 +127,33 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     scored and counted each. Other columns are ignored; no rows give no rows.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size = text_bytes(rows, "text")
+    bits = key_bits(size, order) + 1  # one more tells single words from longer n-grams
 
     def keys(batch: pd.DataFrame):
         tokens = _tokens(batch["text"])
         in_training = ~batch["held_out"].to_numpy(bool)[tokens.text]
-        found = _sequence_keys(tokens, order)
+        found = _sequence_keys(tokens, order, bits)
         # With counts numpy sorts the keys; without, it hashes them, which takes far longer for so many.
         distinct, _ = np.unique(np.concatenate([keys for _, keys in found]), return_counts=True)
         trained, times = np.unique(np.concatenate([keys[in_training[at]] for at, keys in found]), return_counts=True)
         counts = np.zeros(len(distinct), np.int64)
         counts[np.searchsorted(distinct, trained)] = times
-        return distinct, counts, None
+        return distinct, counts
+
+    def merge(distinct: np.ndarray, which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.bincount(which, counts, len(distinct)).astype(np.int64)
+        words = totals[(distinct & _single(bits)) > 0]
+        return totals[which], np.array([words.sum(), np.count_nonzero(words)])
 
     def finish(batch: pd.DataFrame, totals: np.ndarray, facts: np.ndarray) -> pd.DataFrame:
         tokens = _tokens(batch["text"])
-        grams = _grams(tokens, order)
+        grams = _grams(tokens, order, bits)
         n, v = int(facts[0]), int(facts[1])
         chance = np.log10(_weights(grams, totals, n + 0.5 * (v + 1)))
         kept_back, known, arcs = np.log10(1 - trust(totals)), (totals > 0)[grams], chance[grams]
         failure = np.roll(np.vstack([grams[:1], grams[:-1]]), 1, axis=1)  # the state before each token
-        automaton = arcs.tolist(), kept_back[failure].tolist(), known.tolist()
+        automaton = arcs, kept_back[failure], known
         at = tokens.bounds()
         return pd.DataFrame({
             "doc_id": batch["doc_id"],
@@ -149,7 +162,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
             "n_known": np.bincount(tokens.text, known[0], tokens.n_texts).astype(np.int64),
             "train_tokens": n,
             "base_score": np.bincount(tokens.text, arcs[0], tokens.n_texts),
-            "score": [_walk(*automaton, a, b) for a, b in zip(at, at[1:])],
+            "score": [_score(automaton, a, b) for a, b in zip(at, at[1:])],
         })
 
-    return look_up(rows, "text", ["doc_id", "text"], Lookup(keys, _merge, finish), SCHEMA, keys_per_word=order)
+    return look_up(rows, size, ["doc_id", "text"], Lookup(keys, merge, finish), SCHEMA, keys_per_word=order)

@@ -10,7 +10,6 @@ collisions of 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -42,18 +41,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_KEYS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=8)
-def _all_powers(of: int, n: int) -> np.ndarray:
+def _powers(of: int, n: int) -> np.ndarray:
+    """The first ``n`` powers, modulo 2**64."""
     out = np.full(n, of, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _powers(of: int, n: int) -> np.ndarray:
-    """At least the first ``n`` powers, modulo 2**64."""
-    return _all_powers(of, max(2 * CHUNK_BYTES, 1 << n.bit_length()))
-
-
 class Words(NamedTuple):
     """Words of a batch in order; ``text`` is each word's text number."""
 
@@ -79,7 +73,7 @@ def span_keys(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[raw] * _powers(_STEP, len(raw))[:len(raw)], out=sums[1:])
+    np.cumsum(_BYTE_KEYS[raw] * _powers(_STEP, len(raw)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_STEP_BACK, len(raw))[starts])
 
 
@@ -128,7 +122,7 @@ def sequences(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     size = len(words.keys)
     sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(words.keys * _powers(_STEP, size)[:size], out=sums[1:])
-    total = (sums[length:] - sums[:-length]) * _powers(_STEP_BACK, size)[:n]
+    np.cumsum(words.keys * _powers(_STEP, size), out=sums[1:])
+    total = (sums[length:] - sums[:-length]) * _powers(_STEP_BACK, n)
     at = np.flatnonzero(words.text[:n] == words.text[length - 1:])
     return at, mix(total[at])
