@@ -93,6 +93,42 @@ class Fs:
             found.append((name or status.getPath().getName(), status.getLen(), status.getModificationTime()))
         return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:32]
 
+    def file_sizes(self, path: str) -> list[int]:
+        """Bytes of every Parquet file under ``path``."""
+        fs, p = self._resolve(path)
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            status = files.next()
+            if status.getPath().getName().endswith(".parquet"):
+                found.append(status.getLen())
+        return found
+
+    def modified(self, path: str) -> float:
+        """Time of the last change, in seconds since 1970."""
+        fs, p = self._resolve(path)
+        return fs.getFileStatus(p).getModificationTime() / 1000
+
+    def write_text(self, path: str, text: str) -> None:
+        fs, p = self._resolve(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._resolve(path)
+        source = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
+
+    def remove(self, path: str) -> None:
+        """Delete a folder; only for folders that the caller made itself."""
+        fs, p = self._resolve(path)
+        fs.delete(p, True)
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._resolve(path)
         if not fs.exists(p):
