@@ -204,3 +204,53 @@ def roas_change_drivers(perf: DataFrame, campaigns: DataFrame) -> DataFrame:
     effects = _effects("spend", "revenue", "month_spend", "month_revenue")
     return compared.select("month", "channel", effects.alias("effects")).select("month", "channel", "effects.*").orderBy(
         "month", F.col("channel").asc_nulls_last())
+
+
+CHANNEL_PROFIT_CERTAINTY_SQL = """
+WITH each AS (
+    SELECT c.channel, p.campaign_id, coalesce(sum(p.spend), 0) AS spend, coalesce(sum(p.revenue), 0) AS revenue
+    FROM daily_performance p JOIN campaigns c USING (campaign_id)
+    GROUP BY ALL
+), without AS (
+    SELECT channel, sum(spend) OVER whole AS spend, sum(revenue) OVER whole AS revenue,
+           (sum(revenue) OVER whole - revenue)::DOUBLE / nullif(sum(spend) OVER whole - spend, 0)::DOUBLE AS others
+    FROM each WINDOW whole AS (PARTITION BY channel)
+), spread AS (
+    SELECT channel, count(*) AS campaigns, any_value(revenue)::DOUBLE / nullif(any_value(spend), 0)::DOUBLE AS roas,
+           CASE WHEN count(*) > 1 AND count(others) = count(*)
+                THEN 1.96::DOUBLE * sqrt((count(*) - 1) * var_pop(others)) END AS margin
+    FROM without GROUP BY channel
+)
+SELECT channel, campaigns, roas, roas - margin AS low, roas + margin AS high,
+       CASE WHEN roas - margin >= 1 THEN 'profitable' WHEN roas + margin < 1 THEN 'losing' ELSE 'open' END AS verdict
+FROM spread ORDER BY roas DESC NULLS LAST, channel NULLS LAST
+"""
+
+
+def channel_profit_certainty(perf: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Which channels surely earn back their spend, and which hang on a few campaigns.
+
+    The range around a channel's return comes from leaving out one campaign at a
+    time (the jackknife): 1.96 standard errors to each side. A channel is open
+    where the range holds break-even or cannot be told.
+    """
+    sums = perf.groupBy("campaign_id").agg(_money("spend").alias("spend"), _money("revenue").alias("revenue"))
+    each = sums.join(campaigns.select("campaign_id", "channel"), "campaign_id").groupBy("channel", "campaign_id").agg(
+        F.sum("spend").cast(_TOTAL).alias("spend"), F.sum("revenue").cast(_TOTAL).alias("revenue"))
+    whole = each.groupBy(F.col("channel").alias("of")).agg(
+        F.sum("spend").cast(_TOTAL).alias("all_spend"), F.sum("revenue").cast(_TOTAL).alias("all_revenue"))
+
+    def quotient(revenue: Column, spend: Column) -> Column:
+        return F.try_divide(revenue.cast("double"), spend.cast("double"))
+
+    others = quotient(F.col("all_revenue") - F.col("revenue"), F.col("all_spend") - F.col("spend"))
+    spread = each.join(whole, F.col("channel").eqNullSafe(F.col("of"))).withColumn("others", others).groupBy(
+        "channel", "all_spend", "all_revenue").agg(
+        F.count("*").alias("campaigns"), F.count("others").alias("known"), F.var_pop("others").alias("variance"))
+    n = F.col("campaigns")
+    margin = F.when((n > 1) & (F.col("known") == n), 1.96 * F.sqrt((n - 1) * F.col("variance")))
+    roas = quotient(F.col("all_revenue"), F.col("all_spend"))
+    verdict = F.when(roas - margin >= 1, "profitable").when(roas + margin < 1, "losing").otherwise("open")
+    return spread.select(
+        "channel", "campaigns", roas.alias("roas"), (roas - margin).alias("low"), (roas + margin).alias("high"),
+        verdict.alias("verdict")).orderBy(F.desc_nulls_last("roas"), F.asc_nulls_last("channel"))

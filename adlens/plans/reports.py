@@ -262,3 +262,8 @@ def roas_level_shifts(spark: SparkSession, root: str) -> DataFrame:
 def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return forecasts.budget_reallocation(t.perf, t.campaigns)
+
+
+def channel_profit_certainty(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return decisions.channel_profit_certainty(t.perf, t.campaigns)
