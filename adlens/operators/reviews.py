@@ -124,9 +124,9 @@ def rating_label_disagreement(labels: DataFrame, reviews: DataFrame) -> DataFram
     found = _joined(labels, reviews, "product", "rating").where(disagrees)
     # Texts are fetched only for the disagreeing reviews; when those are few,
     # adaptive execution broadcasts them and the texts are not shuffled.
-    texts = reviews.select("review_id", "review_text").join(found.select("review_id"), "review_id", "left_semi")
     return (
-        found.join(texts.distinct(), "review_id")
+        found.join(reviews.select("review_id", "review_text"), "review_id")
+        .distinct()
         .select("review_id", "product", "rating", "sentiment", "topic", "review_text")
         .orderBy("review_id")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import approx, calendar, decisions, facts_quality, forecasts, labelling, performance, reviews
+from adlens.operators import approx, calendar, complaint_surges as surges, decisions, facts_quality, forecasts, labelling, performance, reviews
 from adlens.sources.tables import Tables
 
 
@@ -267,3 +267,8 @@ def budget_reallocation(spark: SparkSession, root: str) -> DataFrame:
 def channel_profit_certainty(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return decisions.channel_profit_certainty(t.perf, t.campaigns)
+
+
+def complaint_surges(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return surges.complaint_surges(t.labels, t.reviews)

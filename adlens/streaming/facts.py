@@ -3,7 +3,7 @@
 Fact deliveries land as files; the stream reads them in arrival order. Late
 rows are welcome: no watermark drops them, and each one updates the month (or
 channel) it belongs to. The running sums live in Spark's checkpointed state
-store, keyed by (month, campaign) or by channel, so state grows with the
+store, keyed by (month, campaign) or by campaign, so state grows with the
 number of campaigns and months, never with the number of fact rows. Each
 trigger publishes a complete snapshot of the report as a new version of a
 ``VersionedTable``; a restart from the checkpoint replays at most the last
@@ -12,7 +12,7 @@ batch, which republishes the same figures, so no row is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,18 +61,22 @@ def start_channel_roas(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Maintain ``channel_roas`` over a fact stream joined with the static campaign table."""
+    """Maintain ``channel_roas`` over a fact stream and the campaign table.
+
+    The stream sums per campaign, in part before rows are shuffled, so a
+    campaign with very many rows is no burden. Only those sums meet the
+    campaign table, each time a report is published.
+    """
     table = VersionedTable(spark, output)
-    per_channel = (
-        facts.join(campaigns.select("campaign_id", "channel"), "campaign_id", "inner")
-        .groupBy("channel")
-        .agg(F.sum("spend").cast(MONEY_SUM).alias("spend"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
-    )
+
+    def sums() -> list[Column]:
+        return [F.sum(c).cast(MONEY_SUM).alias(c) for c in ("spend", "revenue")]
 
     def publish(snapshot: DataFrame, epoch: int) -> None:
-        table.replace(channel_roas_from_sums(snapshot))
+        per_channel = snapshot.join(campaigns.select("campaign_id", "channel"), "campaign_id").groupBy("channel").agg(*sums())
+        table.replace(channel_roas_from_sums(per_channel))
 
-    return _start(per_channel, publish, checkpoint, available_now, "channel_roas")
+    return _start(facts.groupBy("campaign_id").agg(*sums()), publish, checkpoint, available_now, "channel_roas")
 
 
 def published(spark: SparkSession, output: str) -> DataFrame:
