@@ -5,6 +5,12 @@ embeddings are averaged and fed to a linear softmax; embeddings and softmax are
 trained together. A misspelt insult still shares most of its sequences, and so
 their vectors, with the spellings seen in training.
 
+Most sequences say nothing about toxicity, and their many small errors would
+hide the few that do. So only those are learned that toxic texts hold clearly
+more or less often than others. What the rest adds to an average by chance
+shrinks with the root of a text's length, so the average is multiplied by that
+root: a long text needs more insults than a short one, but not as great a share.
+
 Since the softmax is linear, each sequence's part in the score is one number.
 Scoring a text is then an average of table look-ups, whatever its length.
 """
@@ -25,8 +31,8 @@ BUCKETS = 1 << 17
 LENGTHS = (3, 4, 5)
 DIMENSIONS = 8
 EPOCHS = 8
-LEAST_SHARE = 0.02  # of the training texts: rarer sequences say more about one text than about toxicity
-SCALE = 100.0  # of the averaged vector: a few words decide, so averages are small
+LEAST_DEVIATIONS = 4  # between a sequence's share of toxic and of other texts; of all buckets, chance alone takes about eight so far
+SCALE = 1.8  # of the averaged vector: a few words decide, so averages are small
 RATE = 0.3
 
 
@@ -47,7 +53,7 @@ def _subwords(raw: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 class Bag(NamedTuple):
-    """Distinct buckets of a text and their shares."""
+    """Distinct buckets of a text and their shares, times the root of its length."""
 
     buckets: np.ndarray
     shares: np.ndarray
@@ -57,11 +63,11 @@ def bag(text: str | None) -> Bag:
     raw = np.frombuffer(b" " + (text or "").encode().lower() + b" ", np.uint8)
     all_buckets = np.concatenate([buckets for _, buckets in _subwords(raw)])
     buckets, times = np.unique(all_buckets, return_counts=True)
-    return Bag(buckets.astype(np.int32), (times / max(1, len(all_buckets))).astype(np.float32))
+    return Bag(buckets.astype(np.int32), (times / np.sqrt(max(1, len(all_buckets)))).astype(np.float32))
 
 
 class Model(NamedTuple):
-    """Score of a text: logistic of ``bias`` plus the mean of its sequences' ``parts``."""
+    """Score of a text: logistic of ``bias`` plus the mean of its sequences' ``parts``, times the root of their number."""
 
     parts: np.ndarray
     bias: float
@@ -73,7 +79,19 @@ class Model(NamedTuple):
                 owner = np.searchsorted(starts, at, side="right") - 1
                 sums[first:first + n] += np.bincount(owner, self.parts[buckets], n)
                 times[first:first + n] += np.bincount(owner, minlength=n)
-        return 1 / (1 + np.exp(-np.clip(sums / np.maximum(times, 1) + self.bias, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(sums / np.sqrt(np.maximum(times, 1)) + self.bias, -50, 50)))
+
+
+def _telling(bags: list[Bag], toxic: np.ndarray) -> np.ndarray:
+    """Which buckets toxic texts hold clearly more or less often than others."""
+    def texts_with(label: bool) -> np.ndarray:
+        return np.bincount(np.concatenate([x.buckets for x, y in zip(bags, toxic) if y == label]), minlength=BUCKETS)
+
+    with_label, without = texts_with(True), texts_with(False)
+    n, m = np.count_nonzero(toxic), np.count_nonzero(~toxic)
+    everywhere = (with_label + without) / (n + m)
+    deviation = np.sqrt(everywhere * (1 - everywhere) * (1 / n + 1 / m))
+    return np.abs(with_label / n - without / m) > LEAST_DEVIATIONS * deviation
 
 
 def train(bags: list[Bag], toxic: np.ndarray, share: float, seed: int = 7) -> Model:
@@ -86,9 +104,8 @@ def train(bags: list[Bag], toxic: np.ndarray, share: float, seed: int = 7) -> Mo
     prior = np.log((share + 1e-3) / (1 - share + 1e-3))
     if toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS, np.float32), float(prior))
-    in_texts = np.bincount(np.concatenate([x.buckets for x in bags]), minlength=BUCKETS)
-    common = in_texts >= LEAST_SHARE * len(bags)
-    bags = [Bag(x.buckets[common[x.buckets]], x.shares[common[x.buckets]]) for x in bags]
+    telling = _telling(bags, toxic)
+    bags = [Bag(x.buckets[telling[x.buckets]], x.shares[telling[x.buckets]]) for x in bags]
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (2, DIMENSIONS)).astype(np.float32)
@@ -111,7 +128,7 @@ def train(bags: list[Bag], toxic: np.ndarray, share: float, seed: int = 7) -> Mo
             softmax -= RATE / np.sqrt(softmax_steps) * slope
             bias -= RATE / np.sqrt(softmax_steps) * error
     sampled = np.log(toxic.mean() / (1 - toxic.mean()))
-    vectors[~common] = 0
+    vectors[~telling] = 0
     return Model((SCALE * vectors @ (softmax[1] - softmax[0])).astype(np.float32), float(bias[1] - bias[0] - sampled + prior))
 
 
