@@ -2,8 +2,8 @@
 
 Texts are keyed by their SHA-256 digest, computed where the review is read.
 Only distinct texts travel to the model (many reviews repeat short texts), and
-results return to reviews through the 64-character key, so long texts cross
-the network once. Model calls run in ``mapInPandas`` over Arrow batches; the
+results return to reviews through the 32-byte key, so replies are joined
+without the texts. Model calls run in ``mapInPandas`` over Arrow batches; the
 number of partitions handed to it bounds how many calls run at once.
 """
 
@@ -26,10 +26,17 @@ from adlens.operators.reviews import HIGH_RATING, LOW_RATING, once_per_review
 
 Model = Callable[[list[str]], list[str]]
 
+REPLY_COLUMNS = "text_key binary, reply string"
+
 
 def text_key(text: Column | str = "review_text") -> Column:
     """Exact identity of a text (SHA-256 of its UTF-8 bytes)."""
-    return F.sha2(F.col(text) if isinstance(text, str) else text, 256)
+    return F.unhex(F.sha2(F.col(text) if isinstance(text, str) else text, 256))
+
+
+def with_text_key(reviews: DataFrame) -> DataFrame:
+    """Each row's review_id, review_text and text_key (null without a text)."""
+    return reviews.select("review_id", "review_text", text_key().alias("text_key"))
 
 
 def pending_ids(reviews: DataFrame, labels: DataFrame) -> DataFrame:
@@ -42,6 +49,16 @@ def pending_reviews(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     return once_per_review(reviews.join(pending_ids(reviews, labels), "review_id", "left_semi"), "review_text")
 
 
+def pending_with_key(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of reviews with no stored label, as ``with_text_key`` gives them.
+
+    Keys are made before the join, so that a caller that leaves out the text
+    moves only ids and keys.
+    """
+    keyed = with_text_key(reviews.where(F.col("review_id").isNotNull()))
+    return keyed.join(labels.select("review_id"), "review_id", "left_anti")
+
+
 def pending_texts(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct pending texts with how many pending reviews share each."""
     return (
@@ -71,12 +88,14 @@ def parse_labels(replies: DataFrame) -> DataFrame:
 def _model_partition(model: Model, batch_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), batch_size):
-                part = batch.iloc[start : start + batch_size]
-                replies = model(part["prompt"].tolist())
-                if len(replies) != len(part):
+            prompts, replies = batch["prompt"].tolist(), []
+            for start in range(0, len(prompts), batch_size):
+                part = prompts[start : start + batch_size]
+                answers = model(part)
+                if len(answers) != len(part):
                     raise ValueError("the model returned a different number of replies than prompts")
-                yield pd.DataFrame({"text_key": part["text_key"].to_numpy(), "reply": replies})
+                replies.extend(answers)
+            yield pd.DataFrame({"text_key": batch["text_key"].to_numpy(), "reply": replies})
 
     return call
 
@@ -93,10 +112,10 @@ def ask_model(texts: DataFrame, model: Model, parallelism: int | None = None, ba
     is lazy: callers materialize it once (write or checkpoint) before reuse,
     since every action would otherwise call the model again.
     """
-    prompts = texts.select("text_key", build_prompt(F.col("review_text")).alias("prompt"))
-    return prompts.repartition(parallelism or model_parallelism(texts.sparkSession)).mapInPandas(
-        _model_partition(model, batch_size), "text_key string, reply string"
-    )
+    # The texts are dealt out before the instruction is put around each.
+    dealt = texts.select("text_key", "review_text").repartition(parallelism or model_parallelism(texts.sparkSession))
+    prompts = dealt.select("text_key", build_prompt(F.col("review_text")).alias("prompt"))
+    return prompts.mapInPandas(_model_partition(model, batch_size), REPLY_COLUMNS)
 
 
 def distinct_texts(keyed: DataFrame) -> DataFrame:
@@ -114,9 +133,7 @@ def classify_reviews(pending: DataFrame, model: Model, parallelism: int | None =
     Each distinct text is sent once; the replies are checkpointed so that the
     model is called once however often the result is used.
     """
-    keyed = pending.where(F.col("review_text").isNotNull()).select(
-        "review_id", "review_text", text_key().alias("text_key")
-    )
+    keyed = with_text_key(pending.where(F.col("review_text").isNotNull()))
     replies = ask_model(distinct_texts(keyed), model, parallelism).checkpoint(eager=True)
     parsed = with_parsed_reply(replies).select("text_key", "sentiment", "topic", "status")
     return keyed.select("review_id", "text_key").join(parsed, "text_key").select(

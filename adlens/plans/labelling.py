@@ -1,9 +1,9 @@
 """Labelling jobs: label pending reviews with a chat model, safely re-runnable.
 
-The pending set is computed once per run and written, keyed by the hash of
-each text and range-partitioned on it, to the run's working folder. The run
-then walks the hash range in chunks; equal texts always fall in the same chunk.
-For each chunk it calls the model once per distinct text, writes the raw
+The pending set is computed once per run and written to the run's working
+folder, one subfolder per chunk, so that a chunk reads its own rows only. A
+text's hash decides its chunk; equal texts always fall in the same chunk. For
+each chunk the run calls the model once per distinct text, writes the raw
 replies (so they are produced once, and kept for audit), parses them, and
 commits the storable labels as one batch of the label store. A crash loses at
 most the chunk in flight; a re-run recomputes the pending set from the stored
@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,15 +30,11 @@ from adlens.models.chat import ChatModel
 from adlens.models.stub import KeywordModel
 from adlens.operators import label_accuracy as accuracy
 from adlens.operators import labelling as ops
-from adlens.operators.reviews import once_per_review
 from adlens.sources.store import LabelStore, new_work_dir, write_counted
 from adlens.sources.tables import Tables
 
 Model = Callable[[list[str]], list[str]]
 
-_HASH_SPACE = 2**64
-_HASH_MIN = -(2**63)
-
 
 def configured_model(spark: SparkSession) -> Model:
     """The chat model named by ``spark.adlens.model.endpoint`` and ``spark.adlens.model.name``.
@@ -70,25 +67,20 @@ class LabelRun:
     batches: list[str] = field(default_factory=list)
 
 
-def _chunk_bounds(n_chunks: int) -> list[tuple[int, int | None]]:
-    bounds = []
-    for c in range(n_chunks):
-        lo = _HASH_MIN + (c * _HASH_SPACE) // n_chunks
-        hi = _HASH_MIN + ((c + 1) * _HASH_SPACE) // n_chunks if c + 1 < n_chunks else None
-        bounds.append((lo, hi))
-    return bounds
-
+def _write_chunks(keyed: DataFrame, chunks: int, path: str) -> DataFrame:
+    """Store rows with a text under ``chunk=<n>`` folders by the hash of their text."""
+    chunk = F.pmod(F.xxhash64("text_key"), F.lit(chunks)).cast("int")
+    keyed.withColumn("chunk", chunk).hint("rebalance", "chunk").write.partitionBy("chunk").parquet(path)
+    return keyed.sparkSession.read.parquet(path)
 
-def _stage_pending(spark: SparkSession, pending: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
-    """Store which pending review has which text, and each distinct text once, sorted by its hash.
 
-    Reviews without text are listed with a null key.
-    """
-    keyed = pending.select("review_id", "review_text", ops.text_key().alias("text_key"))
-    keyed.select("review_id", "text_key", F.xxhash64("text_key").alias("h")).write.parquet(f"{work}/pending")
-    texts = ops.distinct_texts(keyed.where(F.col("review_text").isNotNull())).withColumn("h", F.xxhash64("text_key"))
-    texts.repartitionByRange("h").sortWithinPartitions("h").write.parquet(f"{work}/texts")
-    return spark.read.parquet(f"{work}/pending"), spark.read.parquet(f"{work}/texts")
+def _count_pending(staged: DataFrame) -> tuple[int, int, int]:
+    """Pending reviews, those without text, and distinct texts."""
+    counts = staged.groupBy("text_key").agg(F.count(F.lit(1)).alias("reviews")).agg(
+        F.sum("reviews"), F.sum(F.when(F.col("text_key").isNull(), F.col("reviews"))), F.count("text_key")
+    )
+    reviews, without_text, texts = (int(n or 0) for n in counts.first())
+    return reviews, without_text, texts
 
 
 def run_labelling(
@@ -100,42 +92,53 @@ def run_labelling(
     parallelism: int | None = None,
     max_chunks: int | None = None,
     work_dir: str | None = None,
+    chunks_at_once: int = 1,
 ) -> LabelRun:
-    """Label ``pending`` (review_id, review_text) chunk by chunk through ``commit``.
+    """Label ``pending`` (review_id, review_text, text_key) chunk by chunk through ``commit``.
 
-    ``commit(labels, batch_id)`` stores one chunk's labels atomically and
+    Rows that are equal in id and text count once. ``commit(labels, batch_id)`` stores one chunk's labels atomically and
     returns the rows stored. ``max_chunks`` ends the run early (the rest stays
-    pending for the next run).
+    pending for the next run). ``chunks_at_once`` chunks share the ``parallelism``
+    model calls; if the run stops, all chunks under way are lost.
     """
     work = work_dir or new_work_dir(spark, "labelling")
     run_id = uuid.uuid4().hex[:12]
-    staged, staged_texts = _stage_pending(spark, pending, work)
-    stats = staged.agg(
-        F.count(F.lit(1)).alias("pending"),
-        F.count_if(F.col("text_key").isNull()).alias("without_text"),
-    ).first()
-    run = LabelRun(pending=int(stats["pending"]), without_text=int(stats["without_text"]))
-    texts = staged_texts.count()
+    calls = parallelism or ops.model_parallelism(spark)
+    chunks_at_once = min(chunks_at_once, calls)
+    # Texts are left behind here: only ids and keys are compared to find repeated rows.
+    pending.select("review_id", "text_key").distinct().write.parquet(f"{work}/pending")
+    staged = spark.read.parquet(f"{work}/pending")
+    reviews, without_text, texts = _count_pending(staged)
+    run = LabelRun(pending=reviews, without_text=without_text)
     if texts == 0:
         return run
-    bounds = _chunk_bounds(max(1, math.ceil(texts / texts_per_chunk)))
-    run.chunks = len(bounds)
-    for c, (lo, hi) in enumerate(bounds):
-        if max_chunks is not None and run.chunks_done >= max_chunks:
-            break
-        in_chunk = (F.col("h") >= F.lit(lo)) & (F.col("h") < F.lit(hi) if hi is not None else F.lit(True))
-        rows = staged.where(in_chunk & F.col("text_key").isNotNull())
-        reply_dir = f"{work}/replies/run={run_id}/chunk={c}"
-        run.sent_texts += write_counted(ops.ask_model(staged_texts.where(in_chunk), model, parallelism), reply_dir)
-        parsed = with_parsed_reply(spark.read.parquet(reply_dir)).select("text_key", "sentiment", "topic", "status")
-        results = rows.select("review_id", "text_key").join(parsed, "text_key")
+    run.chunks = math.ceil(texts / texts_per_chunk)
+    has_text = F.col("text_key").isNotNull()
+    staged_reviews = _write_chunks(staged.where(has_text), run.chunks, f"{work}/reviews")
+    staged_texts = _write_chunks(ops.distinct_texts(pending.where(has_text)), run.chunks, f"{work}/texts")
+
+    def label_chunk(c: int) -> tuple[int, int, int, str]:
+        in_chunk = F.col("chunk") == c
         batch_id = f"{run_id}-{c:05d}"
+        reply_dir = f"{work}/replies/run={run_id}/chunk={c}"
+        answered = with_parsed_reply(ops.ask_model(staged_texts.where(in_chunk), model, max(1, calls // chunks_at_once)))
+        sent = write_counted(answered, reply_dir)
+        parsed = spark.read.schema(answered.schema).parquet(reply_dir).drop("reply")
+        results = staged_reviews.where(in_chunk).select("review_id", "text_key").join(parsed, "text_key")
         rejects = Observation(f"rejected_{batch_id}")
         results = results.observe(rejects, F.count_if(~is_storable(F.col("status"))).alias("rejected"))
-        run.labelled += commit(results.where(is_storable(F.col("status"))).select("review_id", "sentiment", "topic"), batch_id)
-        run.rejected += int(rejects.get["rejected"])
-        run.batches.append(batch_id)
-        run.chunks_done += 1
+        stored = commit(results.where(is_storable(F.col("status"))).select("review_id", "sentiment", "topic"), batch_id)
+        return sent, stored, int(rejects.get["rejected"]), batch_id
+
+    chunks = range(run.chunks if max_chunks is None else min(run.chunks, max_chunks))
+    with ThreadPoolExecutor(chunks_at_once) as pool:
+        # One at a time, a chunk starts only when the one before is committed.
+        for sent, stored, rejected, batch_id in (pool.map if chunks_at_once > 1 else map)(label_chunk, chunks):
+            run.sent_texts += sent
+            run.labelled += stored
+            run.rejected += rejected
+            run.batches.append(batch_id)
+            run.chunks_done += 1
     return run
 
 
@@ -147,7 +150,7 @@ def label_incrementally(
     **options,
 ) -> LabelRun:
     """Label every review without a stored label and append the labels to ``store``."""
-    pending = ops.pending_reviews(reviews, store.read())
+    pending = ops.pending_with_key(reviews, store.read())
 
     def commit(labels: DataFrame, batch_id: str) -> int:
         return store.append(labels, batch_id)[1]
@@ -168,9 +171,10 @@ def relabel_all(
     the old labels until the rebuild has committed every chunk and the new
     generation is published with one rename. A model that stops answering ends
     the run with an error before that, and the old labels stay. Reviews are
-    only read.
+    only read. Since a stopped rebuild keeps nothing, several chunks run at once.
     """
-    pending = once_per_review(reviews, "review_text")
+    options = {"chunks_at_once": 4} | options
+    pending = ops.with_text_key(reviews)
     builder = store.begin_generation()
     run = run_labelling(spark, pending, lambda labels, batch_id: builder.append(labels, batch_id), model, **options)
     if run.chunks_done == run.chunks:

@@ -142,6 +142,36 @@ def test_resumed_run_equals_uninterrupted(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_a_chunk_reads_only_its_own_rows(spark, tmp_path):
+    # Reviews are made up for the test.
+    rows = [(i, f"text {i % 300}") for i in range(600)] + [(1, "text 1"), (600, None)]
+    pending = ops.with_text_key(spark.createDataFrame(rows, "review_id long, review_text string"))
+    read = []
+
+    def commit(labels, batch_id):
+        files = [f for f in labels.inputFiles() if "/reviews/" in f or "/pending/" in f]
+        read.append(set(files))
+        return labels.count()
+
+    run = jobs.run_labelling(spark, pending, commit, KeywordModel(), texts_per_chunk=60, work_dir=str(tmp_path / "work"))
+    assert (run.pending, run.without_text, run.sent_texts, run.labelled, run.chunks_done) == (601, 1, 300, 600, 5)
+    stored = {str(f) for f in (tmp_path / "work" / "reviews").glob("chunk=*")}
+    assert len(stored) == 5
+
+
+def test_chunks_at_once_label_like_one_by_one(spark, tmp_path):
+    # Reviews are made up for the test.
+    texts = ["Late parcel", "Great price", "relevant", "my_late", "smells bad", ""]
+    reviews = spark.createDataFrame([(i, f"{texts[i % 6]} {i % 40}") for i in range(200)], "review_id long, review_text string")
+    found = []
+    for at_once in (1, 3):
+        store = LabelStore(spark, new_work_dir(spark, "test-labels")).create()
+        run = jobs.relabel_all(spark, reviews, store, KeywordModel(), texts_per_chunk=35, chunks_at_once=at_once)
+        assert run.labelled == 200 and run.chunks_done == run.chunks > 3
+        found.append(sorted(map(tuple, store.read().collect())))
+    assert found[0] == found[1]
+
+
 def test_relabel_swaps_only_when_complete(spark, sf0001):
     initial = read_table(spark, sf0001, "review_labels")
     store = LabelStore(spark, new_work_dir(spark, "test-labels")).create(initial)
