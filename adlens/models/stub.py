@@ -9,7 +9,6 @@ matching it proves the plumbing, not labelling quality.
 from __future__ import annotations
 
 import json
-import re
 
 from adlens.functions.labels import text_of_prompt
 
@@ -27,15 +26,13 @@ NEGATIVE_CUES = (
     "disappoint", "refund", "leak", "too expensive", "overpriced", "late", "missing", "sadly",
 )
 
-_WORD_CACHE: dict[str, re.Pattern] = {}
-
 
 def _has_cue(text: str, cue: str) -> bool:
-    pattern = _WORD_CACHE.get(cue)
-    if pattern is None:
-        pattern = re.compile(r"(?<!\w)" + re.escape(cue)) if cue[0].isalnum() else re.compile(re.escape(cue))
-        _WORD_CACHE[cue] = pattern
-    return pattern.search(text) is not None
+    """Whether ``cue`` stands in ``text``, at the start of a word if it begins like one."""
+    at = text.find(cue)
+    while at > 0 and cue[0].isalnum() and (text[at - 1].isalnum() or text[at - 1] == "_"):
+        at = text.find(cue, at + 1)
+    return at >= 0
 
 
 def label_text(text: str) -> tuple[str, str]:
