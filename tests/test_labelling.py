@@ -142,21 +142,14 @@ def test_resumed_run_equals_uninterrupted(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_a_chunk_reads_only_its_own_rows(spark, tmp_path):
+def test_pending_rows_are_stored_by_chunk(spark, tmp_path):
     # Reviews are made up for the test.
     rows = [(i, f"text {i % 300}") for i in range(600)] + [(1, "text 1"), (600, None)]
     pending = ops.with_text_key(spark.createDataFrame(rows, "review_id long, review_text string"))
-    read = []
-
-    def commit(labels, batch_id):
-        files = [f for f in labels.inputFiles() if "/reviews/" in f or "/pending/" in f]
-        read.append(set(files))
-        return labels.count()
-
-    run = jobs.run_labelling(spark, pending, commit, KeywordModel(), texts_per_chunk=60, work_dir=str(tmp_path / "work"))
+    run = jobs.run_labelling(spark, pending, lambda labels, batch_id: labels.count(), KeywordModel(), texts_per_chunk=60, work_dir=str(tmp_path / "work"))
     assert (run.pending, run.without_text, run.sent_texts, run.labelled, run.chunks_done) == (601, 1, 300, 600, 5)
-    stored = {str(f) for f in (tmp_path / "work" / "reviews").glob("chunk=*")}
-    assert len(stored) == 5
+    for part in ("reviews", "texts"):
+        assert len(list((tmp_path / "work" / part).glob("chunk=*"))) == 5
 
 
 def test_chunks_at_once_label_like_one_by_one(spark, tmp_path):
