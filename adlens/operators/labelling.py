@@ -118,13 +118,15 @@ def ask_model(texts: DataFrame, model: Model, parallelism: int | None = None, ba
     return prompts.mapInPandas(_model_partition(model, batch_size), REPLY_COLUMNS)
 
 
-def distinct_texts(keyed: DataFrame) -> DataFrame:
-    """One row per distinct text of ``keyed`` (text_key, review_text).
+def distinct_texts(reviews: DataFrame) -> DataFrame:
+    """One row per distinct text of ``reviews`` (text_key, review_text).
 
     Partial aggregation collapses repeated texts before the exchange, so a
-    text shared by a large share of reviews moves once per partition.
+    text shared by a large share of reviews moves once per partition. Keys are
+    made after it: they hardly compress, and each text needs one only.
     """
-    return keyed.select("text_key", "review_text").distinct()
+    texts = reviews.where(F.col("review_text").isNotNull()).select("review_text").distinct()
+    return texts.select(text_key().alias("text_key"), "review_text")
 
 
 def classify_reviews(pending: DataFrame, model: Model, parallelism: int | None = None) -> DataFrame:

@@ -67,11 +67,17 @@ class LabelRun:
     batches: list[str] = field(default_factory=list)
 
 
-def _write_chunks(keyed: DataFrame, chunks: int, path: str) -> DataFrame:
-    """Store rows with a text under ``chunk=<n>`` folders by the hash of their text."""
+def _write_chunks(keyed: DataFrame, chunks: int, wanted: int, path: str) -> DataFrame:
+    """Store rows with a text under ``chunk=<n>`` folders by the hash of their text.
+
+    Of the ``chunks`` only the first ``wanted`` are stored; other rows are dropped where they are read.
+    """
     chunk = F.pmod(F.xxhash64("text_key"), F.lit(chunks)).cast("int")
-    keyed.withColumn("chunk", chunk).hint("rebalance", "chunk").write.partitionBy("chunk").parquet(path)
-    return keyed.sparkSession.read.parquet(path)
+    rows = keyed.withColumn("chunk", chunk)
+    if wanted < chunks:
+        rows = rows.where(F.col("chunk") < wanted)
+    rows.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(path)
+    return keyed.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _count_pending(staged: DataFrame) -> tuple[int, int, int]:
@@ -94,7 +100,7 @@ def run_labelling(
     work_dir: str | None = None,
     chunks_at_once: int = 1,
 ) -> LabelRun:
-    """Label ``pending`` (review_id, review_text, text_key) chunk by chunk through ``commit``.
+    """Label ``pending`` (rows as ``with_text_key`` gives them) chunk by chunk through ``commit``.
 
     Rows that are equal in id and text count once. ``commit(labels, batch_id)`` stores one chunk's labels atomically and
     returns the rows stored. ``max_chunks`` ends the run early (the rest stays
@@ -113,9 +119,10 @@ def run_labelling(
     if texts == 0:
         return run
     run.chunks = math.ceil(texts / texts_per_chunk)
-    has_text = F.col("text_key").isNotNull()
-    staged_reviews = _write_chunks(staged.where(has_text), run.chunks, f"{work}/reviews")
-    staged_texts = _write_chunks(ops.distinct_texts(pending.where(has_text)), run.chunks, f"{work}/texts")
+    chunks = range(run.chunks if max_chunks is None else min(run.chunks, max_chunks))
+    with_text = staged.where(F.col("text_key").isNotNull())
+    staged_reviews = _write_chunks(with_text, run.chunks, len(chunks), f"{work}/reviews")
+    staged_texts = _write_chunks(ops.distinct_texts(pending), run.chunks, len(chunks), f"{work}/texts")
 
     def label_chunk(c: int) -> tuple[int, int, int, str]:
         in_chunk = F.col("chunk") == c
@@ -130,7 +137,6 @@ def run_labelling(
         stored = commit(results.where(is_storable(F.col("status"))).select("review_id", "sentiment", "topic"), batch_id)
         return sent, stored, int(rejects.get["rejected"]), batch_id
 
-    chunks = range(run.chunks if max_chunks is None else min(run.chunks, max_chunks))
     with ThreadPoolExecutor(chunks_at_once) as pool:
         # One at a time, a chunk starts only when the one before is committed.
         for sent, stored, rejected, batch_id in (pool.map if chunks_at_once > 1 else map)(label_chunk, chunks):

@@ -152,6 +152,18 @@ def test_pending_rows_are_stored_by_chunk(spark, tmp_path):
         assert len(list((tmp_path / "work" / part).glob("chunk=*"))) == 5
 
 
+def test_run_that_ends_early_stores_only_its_own_chunks(spark, tmp_path):
+    # Reviews are made up for the test.
+    reviews = spark.createDataFrame([(i, f"text {i % 300}") for i in range(600)], "review_id long, review_text string")
+    work = tmp_path / "work"
+    run = jobs.run_labelling(
+        spark, ops.with_text_key(reviews), lambda labels, batch_id: labels.count(), KeywordModel(), texts_per_chunk=60, max_chunks=2, work_dir=str(work))
+    assert (run.pending, run.chunks, run.chunks_done) == (600, 5, 2)
+    assert 0 < run.sent_texts < 300 and run.labelled == 2 * run.sent_texts
+    for part in ("reviews", "texts"):
+        assert sorted(p.name for p in (work / part).glob("chunk=*")) == ["chunk=0", "chunk=1"]
+
+
 def test_chunks_at_once_label_like_one_by_one(spark, tmp_path):
     # Reviews are made up for the test.
     texts = ["Late parcel", "Great price", "relevant", "my_late", "smells bad", ""]
