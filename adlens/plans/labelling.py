@@ -6,7 +6,7 @@ text's hash decides its chunk; equal texts always fall in the same chunk. For
 each chunk the run calls the model once per distinct text, writes the raw
 replies (so they are produced once, and kept for audit), parses them, and
 commits the storable labels as one batch of the label store. A crash loses at
-most the chunk in flight; a re-run recomputes the pending set from the stored
+most the chunks in flight (one, unless several run at once); a re-run recomputes the pending set from the stored
 labels, so it repeats no committed work and makes no calls for labelled
 reviews. Invalid replies are not stored and their reviews stay pending.
 
@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from adlens.functions.labels import is_storable, with_parsed_reply
 from adlens.models.chat import ChatModel
@@ -138,8 +139,13 @@ def run_labelling(
         return sent, stored, int(rejects.get["rejected"]), batch_id
 
     with ThreadPoolExecutor(chunks_at_once) as pool:
-        # One at a time, a chunk starts only when the one before is committed.
-        for sent, stored, rejected, batch_id in (pool.map if chunks_at_once > 1 else map)(label_chunk, chunks):
+        if chunks_at_once > 1:
+            # Jobs of other threads keep this thread's job group, so that cancelling it ends them too.
+            results = pool.map(inheritable_thread_target(label_chunk), chunks)
+        else:
+            # A chunk starts only when the one before is committed.
+            results = map(label_chunk, chunks)
+        for sent, stored, rejected, batch_id in results:
             run.sent_texts += sent
             run.labelled += stored
             run.rejected += rejected

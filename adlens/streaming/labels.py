@@ -46,7 +46,13 @@ def start_review_labelling(
     available_now: bool = False,
     **options,
 ) -> StreamingQuery:
-    """Label each arriving review that has no stored label (repeated rows add nothing)."""
+    """Label each arriving review that has no stored label (repeated rows add nothing).
+
+    A micro-batch works on four chunks at a time, each committed on its own, so
+    that a backlog isn't held up by the fixed cost of a chunk. A stop loses the
+    chunks under way; pass ``chunks_at_once=1`` to risk one chunk's calls only.
+    """
+    options = {"chunks_at_once": 4} | options
 
     def handle(batch: DataFrame, epoch: int) -> None:
         label_incrementally(batch.sparkSession, batch, store, model, **options)

@@ -1,5 +1,7 @@
 """CSV round trips, audited table creation, fact appends, feeds, streams and approximations."""
 
+import threading
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +9,11 @@ from pyspark.sql import functions as F
 from adlens.operators.constraints import check_constraints
 from adlens.plans import loading, reports
 from adlens.sources.csv import read_csv, write_csv
-from adlens.sources.schemas import MODEL_TABLES, SCHEMAS
+from adlens.sources.schemas import MODEL_TABLES, REVIEWS, SCHEMAS
+from adlens.models.stub import KeywordModel
 from adlens.operators.labelling import merge_replies_into_labels
 from adlens.sources.store import BatchTable, LabelStore, VersionedTable, new_work_dir
-from adlens.streaming.labels import read_reply_stream, start_reply_merge
+from adlens.streaming.labels import read_reply_stream, read_review_stream, start_reply_merge, start_review_labelling
 from adlens.sources.tables import Tables, read_table
 from adlens.streaming import facts as fact_streams
 
@@ -173,3 +176,27 @@ def test_reply_stream_with_a_new_checkpoint_still_inserts(spark, sf0001):
         query = start_reply_merge(spark, read_reply_stream(spark, f"{work}/{name}"), t.reviews, store, f"{work}/checkpoint-{name}", True)
         query.awaitTermination()
         assert due and store.read().count() == before + due
+
+
+class MeetingStore(LabelStore):
+    """Commits a batch only when another one is about to be committed too."""
+
+    meeting = threading.Barrier(2, timeout=120)
+
+    def append(self, labels, batch_id=None):
+        self.meeting.wait()
+        return super().append(labels, batch_id)
+
+
+def test_streamed_reviews_are_labelled_several_chunks_at_once(spark, tmp_path):
+    # Reviews are made up for the test.
+    reviews = spark.range(400).selectExpr(
+        "id AS review_id", "DATE'2026-01-01' AS date", "'Balm' AS product", "3 AS rating", "concat('late ', id % 200) AS review_text")
+    source = str(tmp_path / "source")
+    reviews.select(*[F.col(f.name).cast(f.dataType) for f in REVIEWS.fields]).write.parquet(source)
+    store = MeetingStore(spark, str(tmp_path / "labels")).create()
+    query = start_review_labelling(
+        spark, read_review_stream(spark, source), store, KeywordModel(), str(tmp_path / "checkpoint"), available_now=True, texts_per_chunk=50)
+    query.awaitTermination()
+    assert len(store.batches()) == 4
+    assert sorted(r.review_id for r in store.read().collect()) == list(range(400))
