@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +39,28 @@ class Loaded:
 
 
 def store_table(
-    spark: SparkSession, warehouse: str, name: str, df: DataFrame, whole: bool = False, delivery: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    name: str,
+    df: DataFrame,
+    whole: bool = False,
+    delivery: str | None = None,
+    check: Callable[[DataFrame], object] | None = None,
 ) -> int:
     """Store ``df`` as table ``name``: appended for facts unless it is the ``whole`` table, else replaced atomically.
 
     A ``delivery`` whose rows are in the table already is not stored again.
+    ``check`` gets the written rows before readers see them; if it fails, they never do.
     """
     table = BatchTable(spark, f"{warehouse.rstrip('/')}/{name}", SCHEMAS[name])
     if name in APPEND_ONLY and not whole:
-        return table.append(df, delivery)[1]
+        return table.append(df, delivery, check)[1]
     if delivery is not None and table.has_batch(delivery):
         return 0
     builder = table.begin_generation()
     rows = builder.append(df, delivery)
+    if check is not None:
+        check(builder.read())
     builder.commit()
     return rows
 
@@ -66,20 +76,24 @@ def load_table(
 
     The audit covers the delivery, with references to campaigns checked once
     campaigns are stored, and is kept beside the table as ``_audit_<name>``. It
-    is written before the table, so a stored ``delivery`` has been audited; one
+    reads the rows as written, so the CSV is parsed once, and ends before they
+    become part of the table, so a stored ``delivery`` has been audited; one
     that is stored already is neither read nor stored again.
     """
     kept = VersionedTable(spark, f"{warehouse.rstrip('/')}/_audit_{name}")
     if delivery is not None and BatchTable(spark, f"{warehouse.rstrip('/')}/{name}", SCHEMAS[name]).has_batch(delivery):
         return Loaded(read_stored(spark, warehouse, name), kept.read(), 0)
     typed = read_csv(spark, csv_path, SCHEMAS[name], multi_line)
-    frames = {name: typed}
-    if name == "daily_performance":
-        campaigns = read_stored_rows(spark, f"{warehouse.rstrip('/')}/campaigns", SCHEMAS["campaigns"])
-        if campaigns is not None:
-            frames["campaigns"] = campaigns
-    kept.replace(check_constraints(frames).where(F.col("table_name") == name))
-    rows = store_table(spark, warehouse, name, typed, delivery=delivery)
+
+    def audit(written: DataFrame) -> None:
+        frames = {name: written}
+        if name == "daily_performance":
+            campaigns = read_stored_rows(spark, f"{warehouse.rstrip('/')}/campaigns", SCHEMAS["campaigns"])
+            if campaigns is not None:
+                frames["campaigns"] = campaigns
+        kept.replace(check_constraints(frames).where(F.col("table_name") == name))
+
+    rows = store_table(spark, warehouse, name, typed, delivery=delivery, check=audit)
     return Loaded(read_stored(spark, warehouse, name), kept.read(), rows)
 
 
