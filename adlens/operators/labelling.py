@@ -39,14 +39,19 @@ def with_text_key(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "review_text", text_key().alias("text_key"))
 
 
-def pending_ids(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    """Ids of reviews with no stored label, found from the id columns alone."""
-    return once_per_review(reviews).join(labels.select("review_id"), "review_id", "left_anti")
+def pending_ids(reviews: DataFrame, labels: DataFrame, *cols: Column | str) -> DataFrame:
+    """Ids of reviews with no stored label, once each, with ``cols``.
+
+    Labelled reviews go first, so that only pending ones are compared with one
+    another, and where the label ids are few, only pending ones are moved.
+    """
+    known = reviews.where(F.col("review_id").isNotNull())
+    return once_per_review(known.join(labels.select("review_id"), "review_id", "left_anti"), *cols)
 
 
 def pending_reviews(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct reviews with no stored label, with their text as stored, by id."""
-    return once_per_review(reviews.join(pending_ids(reviews, labels), "review_id", "left_semi"), "review_text")
+    return pending_ids(reviews, labels, "review_text")
 
 
 def pending_with_key(reviews: DataFrame, labels: DataFrame) -> DataFrame:

@@ -256,3 +256,17 @@ def test_reply_status_summary_by_hand(spark):
     df = spark.createDataFrame(replies, "review_id long, model string, reply string")
     got = [(r.model, r.status, r.replies, r.reviews, float(r.share_pct)) for r in ops.reply_status_summary(df).collect()]
     assert got == [("a", "off_vocabulary", 1, 1, 33.3), ("a", "ok", 2, 1, 66.7), ("b", "invalid", 2, 1, 66.7), ("b", "ok", 1, 1, 33.3)]
+
+
+def test_pending_reviews_are_found_in_one_reading(spark):
+    # Made up for the test: a review without an id, copies that differ, and missing and empty texts.
+    rows = [(None, "late"), (1, "late"), (2, "late"), (2, "late"), (3, "late"), (3, "broken"), (4, None), (5, "")]
+    reviews = spark.createDataFrame(rows, "review_id bigint, review_text string")
+    labels = spark.createDataFrame([(1,), (1,), (None,)], "review_id bigint")
+    pending, texts = ops.pending_reviews(reviews, labels), ops.pending_texts(reviews, labels)
+    assert set(map(tuple, pending.collect())) == {(2, "late"), (3, "late"), (3, "broken"), (4, None), (5, "")}
+    assert pending.count() == 5
+    assert list(map(tuple, texts.collect())) == [("late", 2, 2, 4), ("broken", 1, 3, 6), ("", 1, 5, 0)]
+    assert ops.pending_reviews(reviews.limit(0), labels).count() == 0
+    plan = texts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.count("LogicalRDD") == 2, plan
