files_to_reports: audit campaigns when they are loaded, not again with every load of facts

Symptom: Loading facts audited the stored campaigns too, with scans, groups and exchanges of their own, and then threw those counts away.
Evidence: The plans of one run, from CSV files to reports, had 35 exchanges, 52 aggregates and 29 scans of Parquet; the discarded counts took part of each, however few facts a delivery brought.
Fix: The audit is told which tables to count violations for; campaigns given with the facts only serve to look up their ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 566 -> 664 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 2434 -> 1485 s, shuffle 1.96 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 31.50 -> 23.38 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 614 -> 532 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.89 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -14,6 +14,7 @@ than others.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -71,12 +72,13 @@ def _violations(tables: dict[str, DataFrame], name: str) -> DataFrame:
     return rows.agg(*_totals(*counts)).select(F.inline(F.array(*each)))
 
 
-def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+def check_constraints(tables: dict[str, DataFrame], audited: Collection[str] = MODEL_TABLES) -> DataFrame:
     """Violation counts of every declared rule over the given model tables.
 
     Rules that involve a table not given (such as a reference to it) are skipped.
+    Tables that aren't ``audited`` only serve to look up references to them.
     """
-    parts = [_violations(tables, name) for name in MODEL_TABLES if name in tables]
+    parts = [_violations(tables, name) for name in MODEL_TABLES if name in tables and name in audited]
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", "rule", "column_name")
 
 

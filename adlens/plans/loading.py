@@ -91,7 +91,7 @@ def load_table(
             campaigns = read_stored_rows(spark, f"{warehouse.rstrip('/')}/campaigns", SCHEMAS["campaigns"])
             if campaigns is not None:
                 frames["campaigns"] = campaigns
-        kept.replace(check_constraints(frames).where(F.col("table_name") == name))
+        kept.replace(check_constraints(frames, [name]))
 
     rows = store_table(spark, warehouse, name, typed, delivery=delivery, check=audit)
     return Loaded(read_stored(spark, warehouse, name), kept.read(), rows)
